@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import approx, audits, ingest, sessions, songs
-from encore.plans import jobs
+from encore.plans import incremental, jobs
 from encore.plans.workspace import run_folder
 from encore.sources.tables import read_play_log
 from encore.sources.text_log import read_log_lines, write_log_files
@@ -201,3 +201,33 @@ def log_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{run_folder(spark, 'log_text_roundtrip')}/export"
     write_log_files(read_play_log(spark, folder), out)
     return read_log_lines(spark, out)
+
+
+# Export files each incremental run takes at most, so that a full load spans
+# several runs exactly as files trickling in would.
+FILES_PER_RUN = 32
+
+
+def incremental_plays_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Restartable load that adds only files not loaded yet, run until none is left."""
+    root = run_folder(spark, "incremental_plays_load")
+    incremental.load_all_new_files(read_play_log(spark, folder), root, max_files_per_run=FILES_PER_RUN)
+    return incremental.loaded_plays(spark, root)
+
+
+def upsert_song_play_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Song play counts kept current by merging the export files run by run."""
+    root = run_folder(spark, "upsert_song_play_counts")
+    lines = read_play_log(spark, folder)
+    while incremental.merge_song_play_counts(lines, root, max_files_per_run=FILES_PER_RUN):
+        pass
+    return incremental.merged_table(spark, root, "counts", incremental.COUNTS_SCHEMA)
+
+
+def upsert_distinct_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct songs per listener kept current by merging the export files run by run."""
+    root = run_folder(spark, "upsert_distinct_songs")
+    lines = read_play_log(spark, folder)
+    while incremental.merge_distinct_songs(lines, root, max_files_per_run=FILES_PER_RUN):
+        pass
+    return incremental.merged_table(spark, root, "distinct", incremental.DISTINCT_SCHEMA)

@@ -17,6 +17,8 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.sources.files import hadoop_fs
+
 
 def _root_marker(root: str) -> str:
     path = urlparse(root).path if "://" in root or root.startswith("file:") else root
@@ -61,19 +63,14 @@ def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
 def write_log_files(lines: DataFrame, root: str) -> int:
     """Write ``log_file, line_no, value`` rows as one text file per ``log_file``.
 
     Each file lands at its relative path under ``root`` with its values in
     ``line_no`` order, each ended by a line feed.  All lines of one file are
     written by one task (the file is the unit of the output), then moved from a
-    staging folder to their final names.  Returns the number of files written.
+    staging folder to their final names.  ``root`` should be a new folder: an
+    existing file is never overwritten.  Returns the number of files written.
     """
     spark = lines.sparkSession
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
@@ -85,7 +82,7 @@ def write_log_files(lines: DataFrame, root: str) -> int:
         .option("lineSep", "\n")
         .text(staging)
     )
-    fs, jvm = _hadoop_fs(spark, staging)
+    fs, jvm = hadoop_fs(spark, staging)
     moved = 0
     for part_dir in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
         name = part_dir.getPath().getName()
@@ -98,7 +95,7 @@ def write_log_files(lines: DataFrame, root: str) -> int:
             raise RuntimeError(f"expected one part file for {relative}, found {len(parts)}")
         fs.mkdirs(target.getParent())
         if fs.exists(target):
-            fs.delete(target, False)
+            raise FileExistsError(f"export file {relative} already exists under {root}")
         if not fs.rename(parts[0].getPath(), target):
             raise RuntimeError(f"could not move export file to {relative}")
         moved += 1
