@@ -5,29 +5,33 @@ far") are naturally a window partitioned by listener.  One listener, however,
 may own a large share of all rows (an automated account replaying round the
 clock), and a window partition is processed by a single task.  These helpers
 split each key's rows into *buckets* -- ranges of the sort order such as an hour
-of play time or one export file -- run the window per (key, bucket), and stitch
-the buckets together through a small per-(key, bucket) summary:
-
-* the summary holds, per bucket, its row count and its last value;
-* a window over the summary (one row per bucket, so tiny even for a hot key)
-  gives each bucket the rows and the last value that precede it;
-* a join on (key, bucket) hands those offsets back to the rows.
-
-The only full shuffle is the one that groups rows by (key, bucket).  The bucket
-must never decrease along the sort order, so that "earlier bucket" implies
-"earlier row".  Bucket width bounds the work of one task: a finer bucket bounds
-a hot key's task more tightly at the cost of a larger summary.
+of play time or one export file -- and run in three steps:
+
+1. rows are shuffled by (key, bucket) and one window pass per bucket computes
+   local positions, the local previous value and local segment breaks;
+2. a per-(key, bucket) summary of that pass (row count, first and last value,
+   breaks) is aggregated from the *same* shuffle output, and a window over the
+   summary -- one row per bucket, tiny even for a hot key -- gives each bucket
+   what precedes it;
+3. the summary is joined back on (key, bucket), where the rows already are.
+
+So the rows cross the network once.  The bucket must never decrease along the
+sort order, so that "earlier bucket" implies "earlier row".  Bucket width
+bounds the work of one task: a finer bucket bounds a hot key's task more
+tightly at the cost of a larger summary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 
+Breaks = Callable[[Column, Column], Column]
+
 
 def ordered_scan(
     df: DataFrame,
@@ -38,87 +42,78 @@ def ordered_scan(
     *,
     position: str = "position",
     previous: str = "previous",
+    breaks: Breaks | None = None,
+    segment: str = "segment",
+    segments_total: str | None = None,
 ) -> DataFrame:
     """Number rows per key in ``order`` and fetch the previous row's ``carry``.
 
     Adds ``position`` (1-based, across all of the key's buckets), ``previous``
     (``carry`` of the preceding row, null for the first row) and the bucket
-    column ``_bucket``.  Rows tied on the whole of ``order`` are interchangeable
-    and may be numbered either way.
+    column ``_bucket``.  With ``breaks(current, previous)`` -- true where a row
+    opens a new segment -- also adds ``segment``, the 1-based segment number
+    (the key's first row always opens segment 1), and optionally
+    ``segments_total``, the key's number of segments.  Rows tied on the whole
+    of ``order`` are interchangeable and may be numbered either way.
     """
     keys = list(keys)
     order = list(order)
-    rows = df.withColumn(BUCKET, bucket)
-    summary = rows.groupBy(*keys, BUCKET).agg(
-        F.count(F.lit(1)).alias("_bucket_rows"),
-        F.max_by(F.col(carry), F.struct(*order)).alias("_bucket_last"),
-    )
-    by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
-    summary = summary.select(
-        *keys,
-        BUCKET,
-        F.coalesce(
-            F.sum("_bucket_rows").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_rows_before"),
-        F.lag("_bucket_last").over(by_bucket).alias("_last_before"),
-    )
     in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    local_no = F.row_number().over(in_bucket)
-    return (
-        rows.join(summary, [*keys, BUCKET])
-        .withColumn("_local_no", local_no)
-        .withColumn(position, (F.col("_rows_before") + F.col("_local_no")).cast("long"))
-        .withColumn(
-            previous,
-            F.when(F.col("_local_no") == 1, F.col("_last_before")).otherwise(
-                F.lag(carry).over(in_bucket)
-            ),
-        )
-        .drop("_rows_before", "_last_before", "_local_no")
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (
+        df.withColumn(BUCKET, bucket)
+        .withColumn("_local_no", F.row_number().over(in_bucket))
+        .withColumn("_local_prev", F.lag(carry).over(in_bucket))
     )
+    if breaks is not None:
+        local_break = (F.col("_local_no") > 1) & F.coalesce(breaks(F.col(carry), F.col("_local_prev")), F.lit(False))
+        rows = rows.withColumn("_local_break", local_break.cast("long")).withColumn(
+            "_local_breaks", F.sum("_local_break").over(running)
+        )
 
-
-def running_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    flag: str,
-    out: str,
-    *,
-    total: str | None = None,
-) -> DataFrame:
-    """Running count of rows with ``flag`` set, per key, across buckets.
-
-    ``df`` must carry ``_bucket`` from :func:`ordered_scan`.  Adds ``out`` (the
-    number of flagged rows up to and including each row) and, when ``total``
-    is given, the key's overall number of flagged rows.
-    """
-    keys = list(keys)
-    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    flagged = df.withColumn("_flag", F.col(flag).cast("long")).withColumn(
-        "_local_count", F.sum("_flag").over(in_bucket)
-    )
-    per_bucket = flagged.groupBy(*keys, BUCKET).agg(F.sum("_flag").alias("_bucket_count"))
-    by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
-    offsets = [
-        *keys,
-        BUCKET,
-        F.coalesce(
-            F.sum("_bucket_count").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_count_before"),
+    aggs = [
+        F.count(F.lit(1)).alias("_rows"),
+        F.max_by(F.col(carry), F.col("_local_no")).alias("_last"),
+        F.min_by(F.col(carry), F.col("_local_no")).alias("_first"),
     ]
-    if total:
-        offsets.append(F.sum("_bucket_count").over(Window.partitionBy(*keys)).alias(total))
-    per_bucket = per_bucket.select(*offsets)
-    return (
-        flagged.join(per_bucket, [*keys, BUCKET])
-        .withColumn(out, (F.col("_count_before") + F.col("_local_count")).cast("long"))
-        .drop("_flag", "_local_count", "_count_before")
+    if breaks is not None:
+        aggs.append(F.sum("_local_break").alias("_inner_breaks"))
+    summary = rows.groupBy(*keys, BUCKET).agg(*aggs)
+    by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_last_before", F.lag("_last").over(by_bucket)).withColumn(
+        "_rows_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))
+    )
+    offsets = [*keys, BUCKET, "_last_before", "_rows_before"]
+    if breaks is not None:
+        first_break = F.col("_last_before").isNull() | F.coalesce(
+            breaks(F.col("_first"), F.col("_last_before")), F.lit(False)
+        )
+        summary = summary.withColumn("_first_break", first_break.cast("long")).withColumn(
+            "_bucket_breaks", F.col("_first_break") + F.col("_inner_breaks")
+        )
+        summary = summary.withColumn(
+            "_breaks_before", F.coalesce(F.sum("_bucket_breaks").over(before), F.lit(0))
+        )
+        offsets += ["_first_break", "_breaks_before"]
+        if segments_total:
+            summary = summary.withColumn(
+                segments_total, F.sum("_bucket_breaks").over(Window.partitionBy(*keys))
+            )
+            offsets.append(segments_total)
+
+    out = rows.join(summary.select(*offsets), [*keys, BUCKET])
+    out = out.withColumn(position, (F.col("_rows_before") + F.col("_local_no")).cast("long")).withColumn(
+        previous, F.when(F.col("_local_no") == 1, F.col("_last_before")).otherwise(F.col("_local_prev"))
     )
+    drop = ["_local_no", "_local_prev", "_last_before", "_rows_before"]
+    if breaks is not None:
+        out = out.withColumn(
+            segment,
+            (F.col("_breaks_before") + F.col("_first_break") + F.col("_local_breaks")).cast("long"),
+        )
+        drop += ["_local_break", "_local_breaks", "_first_break", "_breaks_before"]
+    return out.drop(*drop)
 
 
 def sorted_chunks(

@@ -21,13 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.lines import millis_between
-from encore.operators.ordered import (
-    BUCKET,
-    concat_chunks,
-    ordered_scan,
-    running_count,
-    sorted_chunks,
-)
+from encore.operators.ordered import BUCKET, concat_chunks, ordered_scan, sorted_chunks
 
 # Default session gap: 20 minutes.
 DEFAULT_MAX_GAP_MS = 1_200_000
@@ -53,6 +47,10 @@ def _time_bucket(bucket_seconds: int):
     return F.floor(F.unix_seconds(F.col("played_at")) / F.lit(bucket_seconds)).cast("long")
 
 
+def _gap_ms() -> F.Column:
+    return F.coalesce(millis_between("played_at", "_prev_played_at"), F.lit(0)).cast("long")
+
+
 def order_plays(plays: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Number each listener's timed plays 1, 2, ... in time order (``play_no``).
 
@@ -68,10 +66,7 @@ def order_plays(plays: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
         position="play_no",
         previous="_prev_played_at",
     )
-    return scanned.withColumn(
-        "gap_ms",
-        F.coalesce(millis_between("played_at", "_prev_played_at"), F.lit(0)).cast("long"),
-    ).drop("_prev_played_at")
+    return scanned.withColumn("gap_ms", _gap_ms()).drop("_prev_played_at")
 
 
 def assign_sessions(
@@ -83,17 +78,26 @@ def assign_sessions(
 
     ``session_no`` is 1 at a listener's first play and rises by one at each
     play whose gap exceeds ``max_gap_ms``.  ``is_final`` marks the plays of the
-    listener's last session.  The bucket column ``_bucket`` is kept for the
-    session aggregations that follow.
+    listener's last session.  Numbering, gaps and sessions come out of one
+    ordered scan; the bucket column ``_bucket`` is kept for the session
+    aggregations that follow, which can then run where the plays already are.
     """
-    ordered = order_plays(plays, bucket_seconds).withColumn(
-        "_starts", (F.col("play_no") == 1) | (F.col("gap_ms") > F.lit(max_gap_ms))
-    )
-    tagged = running_count(
-        ordered, ["user_id"], _ORDER, "_starts", "session_no", total="_user_sessions"
+    scanned = ordered_scan(
+        plays,
+        ["user_id"],
+        _time_bucket(bucket_seconds),
+        _ORDER,
+        "played_at",
+        position="play_no",
+        previous="_prev_played_at",
+        breaks=lambda current, previous: millis_between(current, previous) > F.lit(max_gap_ms),
+        segment="session_no",
+        segments_total="_user_sessions",
     )
-    return tagged.withColumn("is_final", F.col("session_no") == F.col("_user_sessions")).drop(
-        "_starts", "_user_sessions"
+    return (
+        scanned.withColumn("gap_ms", _gap_ms())
+        .withColumn("is_final", F.col("session_no") == F.col("_user_sessions"))
+        .drop("_prev_played_at", "_user_sessions")
     )
 
 
