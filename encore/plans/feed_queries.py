@@ -95,17 +95,21 @@ def feed_malformed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of the feed's on-time plays (20-minute gap), final ones included."""
-    root, landed = _land(spark, folder, "feed_sessions")
+    root = run_folder(spark, "feed_sessions")
     out = f"{root}/sessions"
-    feed_sessions_stream.run_feed_sessions(spark, landed, out, f"{root}/_checkpoints/sessions")
+    feed_sessions_stream.run_feed_sessions(
+        spark, feed_source_pattern(folder), f"{root}/plays", out, f"{root}/_checkpoints/sessions"
+    )
     return feed_sessions_stream.final_sessions(spark, out)
 
 
 def feed_longest_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 longest sessions of the feed, as last published."""
-    root, landed = _land(spark, folder, "feed_longest_sessions")
+    root = run_folder(spark, "feed_longest_sessions")
     out = f"{root}/sessions"
-    feed_sessions_stream.run_feed_sessions(spark, landed, out, f"{root}/_checkpoints/sessions")
+    feed_sessions_stream.run_feed_sessions(
+        spark, feed_source_pattern(folder), f"{root}/plays", out, f"{root}/_checkpoints/sessions"
+    )
     return feed_sessions_stream.current_board(spark, out).select(
         "user_id", "session_start", "session_end", "duration_ms", "playlist"
     )

@@ -15,17 +15,22 @@ the log's line rules.
   was received; with ``redelivery_horizon_days`` set, only the partitions a
   retry can still hit are read, which keeps the check proportional to the
   recent feed instead of its whole history;
-* the stream's checkpoint records which source files were consumed, and a
-  replayed micro-batch finds its own rows already landed, so stops and
-  restarts neither lose nor repeat a message.
-
-The other streams read the landed table as a stream, so they see each
-message once by construction.
+* every landed row carries the id of the micro-batch that landed it, so a
+  replayed micro-batch tells its own earlier rows from older ones: it writes
+  only what its first attempt did not, and still knows which messages are
+  its own;
+* the stream's checkpoint records which source files were consumed, so stops
+  and restarts neither lose nor repeat a message.
+
+Work that must see whole micro-batches (sessions close by an arrival clock)
+runs inside the landing step through ``on_landed``.  The other streams read
+the landed table as a stream, so they see each message once by construction.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +59,7 @@ LANDED_SCHEMA = T.StructType(
         T.StructField("n_fields", T.IntegerType()),
         T.StructField("is_valid", T.BooleanType()),
         T.StructField("received_date", T.DateType()),
+        T.StructField("landing_batch", T.LongType()),
     ]
 )
 
@@ -126,26 +132,38 @@ def land_feed(
     *,
     max_files_per_trigger: int | None = None,
     redelivery_horizon_days: int | None = None,
+    on_landed: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = True,
 ):
     """Land the feed at ``source`` as a typed plays table, one row per message.
 
-    Runs until the files present are consumed (``available_now``) or keeps
-    running.  Returns the streaming query.
+    ``on_landed(plays, batch_id)``, when given, receives the messages each
+    micro-batch lands (the same rows again if the batch is replayed) after
+    they are written.  Runs until the files present are consumed
+    (``available_now``) or keeps running.  Returns the streaming query.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         firsts = first_copies(batch)
+        to_write = firsts
         if path_exists(session, table_path):
-            landed = read_landed(session, table_path).select("message_id", "received_date")
+            landed = read_landed(session, table_path).select("message_id", "received_date", "landing_batch")
             if redelivery_horizon_days is not None:
                 earliest = batch.agg(F.min("received_at")).first()[0]
                 if earliest is not None:
                     since = (earliest - dt.timedelta(days=redelivery_horizon_days)).date()
                     landed = landed.where(F.col("received_date") >= F.lit(since))
-            firsts = firsts.join(landed.select("message_id"), "message_id", "left_anti")
-        parse_messages(firsts).write.mode("append").partitionBy("received_date").parquet(table_path)
+            earlier = landed.where(F.col("landing_batch") < F.lit(batch_id)).select("message_id")
+            firsts = firsts.join(earlier, "message_id", "left_anti")
+            own = landed.where(F.col("landing_batch") == F.lit(batch_id)).select("message_id")
+            to_write = firsts.join(own, "message_id", "left_anti")
+        tag = F.lit(batch_id).cast("long").alias("landing_batch")
+        parse_messages(to_write).select("*", tag).write.mode("append").partitionBy("received_date").parquet(
+            table_path
+        )
+        if on_landed is not None:
+            on_landed(parse_messages(firsts).select("*", tag), batch_id)
 
     stream = read_feed_stream(spark, source, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(land), checkpoint, available_now)

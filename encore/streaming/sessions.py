@@ -4,15 +4,21 @@ Only on-time plays build sessions: a play whose message arrived more than
 ``max_delay_ms`` after it was played is late and is routed to a late-play
 table instead.  That rule gives an exact closing test.  Let the *arrival
 clock* be the earliest, over feed partitions, of the latest arrival time seen
-in that partition (every partition delivers in arrival order).  Any on-time
+in that partition (every partition delivers in arrival order, which for a
+file source means that a partition's files become visible in the order its
+messages arrived: the source takes files by modification time).  Any on-time
 play not seen yet arrives after the clock, so it was played after
 ``clock - max_delay_ms``.  A session whose last play is before
 ``clock - max_delay_ms - max_gap_ms`` can therefore gain no play: it is
 closed and emitted.  Plays of sessions still open are carried to the next
 micro-batch as state.
 
-Per micro-batch (``foreachBatch``), with batch-id-keyed outputs so a replay is
-harmless:
+The clock is only safe over whole landing micro-batches: the files one batch
+lands become visible one by one, so a second stream reading them could see a
+later day's file before an earlier one.  Sessionisation therefore runs in the
+landing stream itself, on the messages each micro-batch lands.
+
+Per micro-batch, with batch-id-keyed outputs so a replay is harmless:
 
 * ``late``   late plays of this batch;
 * ``closed`` sessions closed in this batch;
@@ -27,6 +33,8 @@ When the stream ends, the open sessions are final too:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +47,7 @@ from encore.operators.sessions import (
     sessions,
 )
 from encore.streaming import batch_outputs
-from encore.streaming.feed import DEFAULT_MAX_DELAY_MS, _run, late_plays, read_landed_stream
+from encore.streaming.feed import DEFAULT_MAX_DELAY_MS, land_feed, late_plays
 
 FEED_SESSION_COLUMNS = ["user_id", "session_start", "session_end", "duration_ms", "n_plays", "playlist"]
 
@@ -89,20 +97,15 @@ def _state(spark: SparkSession, root: str, batch_id: int):
     return tuple(spark.read.schema(schema).parquet(prev.table(name)) for name, schema in tables)
 
 
-def run_feed_sessions(
-    spark: SparkSession,
-    landed_path: str,
+def session_step(
     out_root: str,
-    checkpoint: str,
     *,
     max_gap_ms: int = DEFAULT_MAX_GAP_MS,
     max_delay_ms: int = DEFAULT_MAX_DELAY_MS,
     n: int = 10,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-):
-    """Sessionise the landed feed stream into ``out_root``; returns the streaming query."""
+) -> Callable[[DataFrame, int], None]:
+    """The per-micro-batch sessionisation of newly landed plays into ``out_root``."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -149,8 +152,36 @@ def run_feed_sessions(
         batch_outputs.commit(session, attempt)
         tagged.unpersist()
 
-    stream = read_landed_stream(spark, landed_path, max_files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(step), checkpoint, available_now)
+    return step
+
+
+def run_feed_sessions(
+    spark: SparkSession,
+    source: str,
+    landed_path: str,
+    out_root: str,
+    checkpoint: str,
+    *,
+    max_gap_ms: int = DEFAULT_MAX_GAP_MS,
+    max_delay_ms: int = DEFAULT_MAX_DELAY_MS,
+    n: int = 10,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Land the feed at ``source`` and sessionise it into ``out_root``; returns the streaming query."""
+    step = session_step(
+        out_root, max_gap_ms=max_gap_ms, max_delay_ms=max_delay_ms, n=n, bucket_seconds=bucket_seconds
+    )
+    return land_feed(
+        spark,
+        source,
+        landed_path,
+        checkpoint,
+        max_files_per_trigger=max_files_per_trigger,
+        on_landed=step,
+        available_now=available_now,
+    )
 
 
 def final_sessions(
