@@ -180,6 +180,24 @@ def longest_sessions(all_rows: DataFrame, n: int = 10) -> DataFrame:
     ).limit(n)
 
 
+def longest_sessions_with_playlists(tagged: DataFrame, n: int = 10, *, include_final: bool = True) -> DataFrame:
+    """The ``n`` longest sessions of tagged plays, building playlists only for them.
+
+    Sessions are ranked on their bounds alone (a partial aggregation, one
+    small row per bucket), so titles are gathered for the ``n`` winners only
+    instead of for every session.  The winners -- at most ``n`` rows, a bound
+    that does not grow with the data -- are broadcast and semi-joined to the
+    tagged plays.  With ``include_final=False`` each listener's last session
+    is left out before ranking.
+    """
+    bounds = session_bounds(tagged)
+    if not include_final:
+        bounds = bounds.where(~F.col("is_final"))
+    winners = longest_sessions(bounds, n).select("user_id", "session_no")
+    chosen = tagged.join(F.broadcast(winners), ["user_id", "session_no"], "left_semi")
+    return longest_sessions(sessions(chosen), n)
+
+
 def user_histories(plays: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each listener's whole play history as one time-ordered list of (played_at, track_name)."""
     bucketed = plays.withColumn(BUCKET, _time_bucket(bucket_seconds))
@@ -271,6 +289,7 @@ __all__ = [
     "flatten_sessions",
     "longest_session_per_user",
     "longest_sessions",
+    "longest_sessions_with_playlists",
     "order_plays",
     "session_bounds",
     "session_length_histogram",

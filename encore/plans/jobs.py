@@ -23,8 +23,9 @@ from encore.operators.sessions import (
     DEFAULT_BUCKET_SECONDS,
     DEFAULT_MAX_GAP_MS,
     all_sessions,
-    closed_sessions,
+    assign_sessions,
     longest_sessions,
+    longest_sessions_with_playlists,
 )
 from encore.operators.songs import DEFAULT_TOP_SONGS, distinct_songs_per_user, song_play_counts, top_songs
 from encore.sources.reports import write_text_report
@@ -118,10 +119,9 @@ def longest_sessions_job(
     ranking, as the original job did.
     """
     plays = _session_plays(lines, paths.audit, on_bad_time)
-    rows = all_sessions(plays, max_gap_ms, bucket_seconds)
-    if not include_final:
-        rows = closed_sessions(rows)
-    table = _save(longest_sessions(rows, n).select(*REPORT_SESSION_COLUMNS), paths.table)
+    tagged = assign_sessions(plays, max_gap_ms, bucket_seconds)
+    top = longest_sessions_with_playlists(tagged, n, include_final=include_final)
+    table = _save(top.select(*REPORT_SESSION_COLUMNS), paths.table)
     ordered = longest_sessions(table, n)
     write_text_report(ordered, session_report_line(), paths.report, single_file=True)
     return ordered

@@ -109,7 +109,7 @@ def closed_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 longest sessions, final sessions included."""
-    return sessions.longest_sessions(_all_sessions(spark, folder), 10).select(
+    return sessions.longest_sessions_with_playlists(_tagged(spark, folder), 10).select(
         "user_id", "session_start", "session_end", "duration_ms", "playlist"
     )
 
