@@ -11,10 +11,13 @@ the log's line rules.
 * within a micro-batch, copies of a message collapse to the first copy (a
   grouped ``min_by``, so the choice does not depend on row order);
 * across micro-batches, messages already in the table are left out with an
-  anti-join on ``message_id``.  The table is partitioned by the day a message
-  was received; with ``redelivery_horizon_days`` set, only the partitions a
-  retry can still hit are read, which keeps the check proportional to the
-  recent feed instead of its whole history;
+  anti-join on ``message_id``.  Only landed ids inside the batch's own id
+  range can match, and landed files are sorted by id, so Parquet row-group
+  statistics skip the rest of the history (fully so when ids grow with
+  arrival, as sender-assigned ids usually do; the check stays exact either
+  way).  The table is partitioned by the day a message was received; with
+  ``redelivery_horizon_days`` set, only the partitions a retry can still hit
+  are read at all;
 * every landed row carries the id of the micro-batch that landed it, so a
   replayed micro-batch tells its own earlier rows from older ones: it writes
   only what its first attempt did not, and still knows which messages are
@@ -147,20 +150,30 @@ def land_feed(
         session = batch.sparkSession
         firsts = first_copies(batch)
         to_write = firsts
-        if path_exists(session, table_path):
-            landed = read_landed(session, table_path).select("message_id", "received_date", "landing_batch")
+        lowest, highest, earliest = batch.agg(
+            F.min("message_id"), F.max("message_id"), F.min("received_at")
+        ).first()
+        if lowest is not None and path_exists(session, table_path):
+            landed = (
+                read_landed(session, table_path)
+                .select("message_id", "received_date", "landing_batch")
+                .where(F.col("message_id").between(lowest, highest))
+            )
             if redelivery_horizon_days is not None:
-                earliest = batch.agg(F.min("received_at")).first()[0]
-                if earliest is not None:
-                    since = (earliest - dt.timedelta(days=redelivery_horizon_days)).date()
-                    landed = landed.where(F.col("received_date") >= F.lit(since))
+                since = (earliest - dt.timedelta(days=redelivery_horizon_days)).date()
+                landed = landed.where(F.col("received_date") >= F.lit(since))
             earlier = landed.where(F.col("landing_batch") < F.lit(batch_id)).select("message_id")
             firsts = firsts.join(earlier, "message_id", "left_anti")
             own = landed.where(F.col("landing_batch") == F.lit(batch_id)).select("message_id")
             to_write = firsts.join(own, "message_id", "left_anti")
         tag = F.lit(batch_id).cast("long").alias("landing_batch")
-        parse_messages(to_write).select("*", tag).write.mode("append").partitionBy("received_date").parquet(
-            table_path
+        (
+            parse_messages(to_write)
+            .select("*", tag)
+            .sortWithinPartitions("received_date", "message_id")
+            .write.mode("append")
+            .partitionBy("received_date")
+            .parquet(table_path)
         )
         if on_landed is not None:
             on_landed(parse_messages(firsts).select("*", tag), batch_id)
