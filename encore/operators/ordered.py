@@ -54,14 +54,22 @@ def ordered_scan(
     opens a new segment -- also adds ``segment``, the 1-based segment number
     (the key's first row always opens segment 1), and optionally
     ``segments_total``, the key's number of segments.  Rows tied on the whole
-    of ``order`` are interchangeable and may be numbered either way.
+    of ``order`` are interchangeable and may be numbered either way.  Rows
+    with a null key or bucket are left out.
     """
     keys = list(keys)
     order = list(order)
     in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Rows whose key or bucket is null cannot be placed in an order; saying so
+    # explicitly also gives both branches below the same filter, so the
+    # summary branch reuses the rows' shuffle instead of scanning again.
+    placed = F.col(BUCKET).isNotNull()
+    for key in keys:
+        placed = placed & F.col(key).isNotNull()
     rows = (
         df.withColumn(BUCKET, bucket)
+        .where(placed)
         .withColumn("_local_no", F.row_number().over(in_bucket))
         .withColumn("_local_prev", F.lag(carry).over(in_bucket))
     )
