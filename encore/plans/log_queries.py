@@ -80,11 +80,15 @@ def duplicate_play_lines(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_lines(read_play_log(spark, folder))
 
 
+# Lines of one export file that one ordered-scan bucket holds; a file with very
+# many lines of one listener is split into blocks of this many lines.
+LINES_PER_BUCKET = 100_000
+
+
 def out_of_order_log_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that arrive after a later play of the same listener, in file order."""
-    return audits.out_of_order_plays(
-        _plays(spark, folder), KEYS, F.col("log_file"), ["log_file", "line_no"]
-    )
+    bucket = F.struct(F.col("log_file"), F.floor(F.col("line_no") / F.lit(LINES_PER_BUCKET)).alias("block"))
+    return audits.out_of_order_plays(_plays(spark, folder), KEYS, bucket, ["log_file", "line_no"])
 
 
 def daily_song_play_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,3 +136,15 @@ def test_session_scan_reads_only_needed_columns(spark, folder):
     assert schemas
     for line in schemas:
         assert "artist_id" not in line and "track_id" not in line
+
+
+def test_out_of_order_audit_does_not_depend_on_block_size(spark, folder):
+    from encore.operators import audits
+
+    plays = ingest.parse_play_lines(spark.read.parquet(f"{folder}/play_log.parquet"))
+    keys = ["log_file", "line_no"]
+    whole_files = audits.out_of_order_plays(plays, keys, F.col("log_file"), keys)
+    tiny_blocks = audits.out_of_order_plays(plays, keys, F.struct("log_file", F.floor(F.col("line_no") / 3)), keys)
+    expected = sorted(spark_rows(whole_files))
+    assert sorted(spark_rows(tiny_blocks)) == expected
+    assert sorted(spark_rows(log_queries.out_of_order_log_plays(spark, folder))) == expected
