@@ -148,3 +148,15 @@ def test_out_of_order_audit_does_not_depend_on_block_size(spark, folder):
     expected = sorted(spark_rows(whole_files))
     assert sorted(spark_rows(tiny_blocks)) == expected
     assert sorted(spark_rows(log_queries.out_of_order_log_plays(spark, folder))) == expected
+
+
+@pytest.mark.parametrize("name", ["all_sessions", "top_sessions", "play_gaps"])
+def test_session_queries_scan_and_shuffle_the_plays_once(spark, folder, name):
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = getattr(listens_queries, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert sum(1 for line in plan.splitlines() if "FileScan" in line) == 1
+    assert "ReusedExchange" in plan
