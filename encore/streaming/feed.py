@@ -149,7 +149,7 @@ def land_feed(
     def land(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         firsts = first_copies(batch)
-        to_write = firsts
+        own = None
         lowest, highest, earliest = batch.agg(
             F.min("message_id"), F.max("message_id"), F.min("received_at")
         ).first()
@@ -165,18 +165,21 @@ def land_feed(
             earlier = landed.where(F.col("landing_batch") < F.lit(batch_id)).select("message_id")
             firsts = firsts.join(earlier, "message_id", "left_anti")
             own = landed.where(F.col("landing_batch") == F.lit(batch_id)).select("message_id")
-            to_write = firsts.join(own, "message_id", "left_anti")
-        tag = F.lit(batch_id).cast("long").alias("landing_batch")
+        mine = parse_messages(firsts).select("*", F.lit(batch_id).cast("long").alias("landing_batch"))
+        if on_landed is not None:
+            # The follow-up step runs several actions over this batch's messages;
+            # keep them once instead of re-reading the batch for each action.
+            mine = mine.persist()
+        new = mine if own is None else mine.join(own, "message_id", "left_anti")
         (
-            parse_messages(to_write)
-            .select("*", tag)
-            .sortWithinPartitions("received_date", "message_id")
+            new.sortWithinPartitions("received_date", "message_id")
             .write.mode("append")
             .partitionBy("received_date")
             .parquet(table_path)
         )
         if on_landed is not None:
-            on_landed(parse_messages(firsts).select("*", tag), batch_id)
+            on_landed(mine, batch_id)
+            mine.unpersist()
 
     stream = read_feed_stream(spark, source, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(land), checkpoint, available_now)
