@@ -7,6 +7,7 @@ import glob
 import os
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -170,7 +171,8 @@ def test_bad_times_drop_or_fail(spark):
         ("u1", 0, ["Intro", "Intro", "Unknown", "Unknown"]),
         ("u2", 0, ["Intro", "Unknown"]),
     ]
-    with pytest.raises(PySparkException, match="unparseable time"):
+    # Several failing stages arrive wrapped in one Java error; the message is what matters.
+    with pytest.raises((PySparkException, Py4JJavaError), match="unparseable time"):
         all_sessions(timed_plays(plays, "error")).collect()
 
 
