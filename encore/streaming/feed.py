@@ -118,6 +118,22 @@ def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(table_path)
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _keep_state_off_heap(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session already chose a provider.
+
+    Exact distinct counts keep every (listener, title) pair as state; RocksDB
+    holds it on local disk with a small cache instead of in executor memory.
+    A stream keeps the provider it started with, so this only matters for new
+    checkpoints.
+    """
+    if spark.conf.get(STATE_STORE_PROVIDER, None) is None:
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
+
 def _run(writer, checkpoint: str, available_now: bool):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -196,6 +212,7 @@ def _snapshot_sink(root: str, shape=None):
 
 def run_song_counts(spark: SparkSession, landed_path: str, out_root: str, checkpoint: str, *, available_now: bool = True):
     """Play counts per (artist, title), updated as messages arrive."""
+    _keep_state_off_heap(spark)
     counts = read_landed_stream(spark, landed_path).groupBy("artist_name", "track_name").agg(
         F.count(F.lit(1)).alias("play_count")
     )
@@ -207,6 +224,7 @@ def run_popular_songs(
     spark: SparkSession, landed_path: str, out_root: str, checkpoint: str, n: int = 100, *, available_now: bool = True
 ):
     """The current top ``n`` songs, republished after every micro-batch."""
+    _keep_state_off_heap(spark)
     counts = read_landed_stream(spark, landed_path).groupBy("artist_name", "track_name").agg(
         F.count(F.lit(1)).alias("play_count")
     )
@@ -218,6 +236,7 @@ def run_popular_songs(
 
 def run_distinct_songs(spark: SparkSession, landed_path: str, out_root: str, checkpoint: str, *, available_now: bool = True):
     """Exact distinct titles per listener: (listener, title) pairs are de-duplicated in state."""
+    _keep_state_off_heap(spark)
     pairs = read_landed_stream(spark, landed_path).select("user_id", "track_name").dropDuplicates(
         ["user_id", "track_name"]
     )
@@ -230,6 +249,7 @@ def run_approx_distinct_songs(
     spark: SparkSession, landed_path: str, out_root: str, checkpoint: str, rsd: float = 0.01, *, available_now: bool = True
 ):
     """Estimated distinct titles per listener; the state is one small sketch per listener."""
+    _keep_state_off_heap(spark)
     est = read_landed_stream(spark, landed_path).groupBy("user_id").agg(
         F.approx_count_distinct("track_name", rsd=rsd).cast("double").alias("est_distinct_songs")
     )
