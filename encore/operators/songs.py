@@ -100,3 +100,26 @@ def daily_active_listeners(plays: DataFrame) -> DataFrame:
         .groupBy(utc_date("played_at").alias("play_date"))
         .agg(F.count_distinct("user_id").alias("listeners"), F.count(F.lit(1)).alias("plays"))
     )
+
+
+def artist_play_counts(plays: DataFrame) -> DataFrame:
+    """Per artist: plays, distinct titles and distinct listeners.
+
+    Both distinct counts aggregate partially on (artist, value) before the
+    shuffle, so a hugely popular artist is spread over many tasks.
+    """
+    return plays.groupBy("artist_name").agg(
+        F.count(F.lit(1)).alias("play_count"),
+        F.count_distinct("track_name").alias("titles"),
+        F.count_distinct("user_id").alias("listeners"),
+    )
+
+
+def hourly_listening_profile(plays: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per UTC hour of the day (0-23), over plays with a time."""
+    hour = F.pmod(F.floor(F.unix_seconds("played_at") / F.lit(3600)), F.lit(24)).cast("int")
+    return (
+        plays.where(F.col("played_at").isNotNull())
+        .groupBy(hour.alias("hour_of_day"))
+        .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
+    )

@@ -67,6 +67,11 @@ def listener_top_song(spark: SparkSession, folder: str) -> DataFrame:
     return songs.listener_top_song(_plays(spark, folder))
 
 
+def hourly_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and distinct listeners per UTC hour of the day."""
+    return songs.hourly_listening_profile(_plays(spark, folder))
+
+
 def approx_song_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct listeners per song (HyperLogLog++)."""
     return approx.approx_distinct(_plays(spark, folder), ["artist_name", "track_name"], "user_id", "est_listeners")

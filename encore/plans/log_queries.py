@@ -107,6 +107,11 @@ def popular_valid_songs(spark: SparkSession, folder: str) -> DataFrame:
     return songs.top_songs(songs.song_play_counts(valid), songs.DEFAULT_TOP_SONGS)
 
 
+def artist_play_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per artist of the raw log: plays, distinct titles and distinct listeners."""
+    return songs.artist_play_counts(_plays(spark, folder))
+
+
 def approx_distinct_songs_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct titles per listener (HyperLogLog++)."""
     return approx.approx_distinct(_plays(spark, folder), ["user_id"], "track_name", "est_distinct_songs")
