@@ -205,10 +205,20 @@ def user_histories(plays: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
     return concat_chunks(chunks, ["user_id"], "history")
 
 
+# Sessions of one listener that are sorted together when building nested lists.
+SESSIONS_PER_CHUNK = 1_024
+
+
 def user_session_lists(all_rows: DataFrame) -> DataFrame:
-    """Each listener's sessions as one list ordered by ``session_no``."""
+    """Each listener's sessions as one list ordered by ``session_no``.
+
+    Blocks of consecutive session numbers are sorted separately and then
+    concatenated in block order, so no task sorts a very active listener's
+    whole history.
+    """
     item = F.struct("session_no", "session_start", "session_end", "duration_ms", "playlist")
-    return all_rows.groupBy("user_id").agg(F.sort_array(F.collect_list(item)).alias("sessions"))
+    blocks = all_rows.withColumn(BUCKET, F.floor(F.col("session_no") / F.lit(SESSIONS_PER_CHUNK)))
+    return concat_chunks(sorted_chunks(blocks, ["user_id"], item), ["user_id"], "sessions")
 
 
 def flatten_sessions(nested: DataFrame) -> DataFrame:

@@ -160,3 +160,12 @@ def test_session_queries_scan_and_shuffle_the_plays_once(spark, folder, name):
         spark.conf.set("spark.sql.adaptive.enabled", previous)
     assert sum(1 for line in plan.splitlines() if "FileScan" in line) == 1
     assert "ReusedExchange" in plan
+
+
+def test_nested_session_lists_do_not_depend_on_block_size(spark, folder, monkeypatch):
+    rows = sessions.all_sessions(_timed(spark, folder))
+    expected = sorted(spark_rows(sessions.user_session_lists(rows)))
+    monkeypatch.setattr(sessions, "SESSIONS_PER_CHUNK", 2)
+    assert sorted(spark_rows(sessions.user_session_lists(rows))) == expected
+    flat = sessions.flatten_sessions(sessions.user_session_lists(rows))
+    assert flat.count() == rows.count()
