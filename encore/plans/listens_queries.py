@@ -8,7 +8,6 @@ queries use only rows with a time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.operators import approx, ingest, sessions, songs
 from encore.sources.tables import read_listens
