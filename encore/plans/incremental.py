@@ -67,6 +67,17 @@ def _start_run(lines: DataFrame, root: str, max_files_per_run: int | None):
     return attempt, chosen
 
 
+def pending_file_count(lines: DataFrame, root: str) -> int:
+    """Number of export files in ``lines`` that no committed run under ``root`` has taken."""
+    spark = lines.sparkSession
+    done = batch_outputs.committed(spark, _runs(root))
+    new = lines.select("log_file").distinct()
+    if done:
+        taken = spark.read.schema(FILES_SCHEMA).parquet(*[a.table("files") for a in done])
+        new = new.join(taken, "log_file", "left_anti")
+    return new.count()
+
+
 def _run_tag(attempt: batch_outputs.Attempt) -> str:
     return f"{attempt.batch_id:012d}.{attempt.attempt}"
 

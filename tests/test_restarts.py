@@ -108,7 +108,10 @@ def test_feed_sessions_survive_stops_restarts_and_replays(spark, folder, scratch
 def test_incremental_load_ignores_an_uncommitted_run(spark, folder, scratch):
     lines = read_play_log(spark, folder)
     root = f"{scratch}/load"
+    files = lines.select("log_file").distinct().count()
+    assert incremental.pending_file_count(lines, root) == files
     assert incremental.load_new_files(lines, root, max_files_per_run=10)
+    assert incremental.pending_file_count(lines, root) == files - 10
     # A run that takes files and writes part of its output, then stops before committing.
     stopped = incremental._start_run(lines, root, 10)
     assert stopped is not None
@@ -125,7 +128,9 @@ def test_incremental_load_ignores_an_uncommitted_run(spark, folder, scratch):
         .partitionBy("play_date")
         .parquet(f"{root}/plays")
     )
+    assert incremental.pending_file_count(lines, root) == files - 10
     assert incremental.load_all_new_files(lines, root, max_files_per_run=25) > 0
+    assert incremental.pending_file_count(lines, root) == 0
     assert not incremental.load_new_files(lines, root)
     result = incremental.loaded_plays(spark, root)
     assert_same_rows(result, reference_sql("incremental_plays_load"), folder)
