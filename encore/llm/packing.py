@@ -9,15 +9,16 @@ draws batches of equal shape.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose ids a worker remembers before it starts afresh.
+#: Words whose ids a worker remembers: the first ones it meets, so all frequent ones.
 REMEMBERED_WORDS = 400_000
 #: Tokens that a task gathers before it hands over a batch.
 BATCH_TOKENS = 2_000_000
@@ -33,44 +34,72 @@ PIECES = pa.schema(
 )
 
 
+#: How byte-level vocabularies cut texts into words, which take the space before them along.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable Latin-1 characters stand for themselves, those from U+0100 on for the other bytes.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return {chr(b if b in printable else next(others)): b for b in range(256)}
+
+
 class ByteLevelEncoder:
     """Token ids of texts as little-endian 32-bit integers, remembered by word.
 
-    For a ``tokenizers`` JSON file with the byte-level word pattern, in which a
-    word takes the space before it along.  A text may then be cut before any
-    space that has no other white space beside it; a text with white space
-    beside a space is encoded whole.  Special tokens inside texts get their own
-    ids, as the library has it by default.
+    Takes a ``tokenizers`` JSON file with the byte-level word pattern, whose ids
+    follow the order of its merges.  A text may be cut before any space that has
+    no other white space beside it; a text with white space beside a space is
+    encoded whole.  Special tokens inside texts get their own ids, as that
+    library has it by default.
     """
 
     def __init__(self, vocabulary: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        from tokenizers import Tokenizer
-
-        self._library = Tokenizer.from_file(vocabulary)
-        cut = self._library.pre_tokenizer.pre_tokenize_str("a b")
-        if self._library.normalizer or [word for word, _ in cut] != ["a", "Ġb"]:
-            raise ValueError(f"{vocabulary} doesn't cut texts into words that begin with their space")
+        with open(vocabulary, encoding="utf-8") as file:
+            settings = json.load(file)
+        cut = settings["pre_tokenizer"]
+        if settings["normalizer"] or (cut["type"], cut["use_regex"], cut["add_prefix_space"]) != ("ByteLevel", True, False):
+            raise ValueError(f"{vocabulary} doesn't cut texts by the byte-level word pattern")
+        special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        alphabet, ids = byte_alphabet(), settings["model"]["vocab"]
+        merged = [ids["".join(pair)] for pair in settings["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"the ids of {vocabulary} don't follow the order of its merges")
+        ranks = {bytes(map(alphabet.get, token)): i for token, i in ids.items() if token not in special}
+        self._library = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        #: Whether an id begins with a space, and so a word of a text.
+        self._begins = np.zeros(self._library.n_vocab, dtype=bool)
+        self._begins[[i for token, i in ranks.items() if token[:1] == b" "]] = True
         self._words: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._library.encode(text, allowed_special="all"), dtype="<u4")
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words that each follow a space, encoded as one text."""
+        ids = self._encode(" " + " ".join(words))
+        starts = 4 * np.flatnonzero(self._begins[ids])
+        data = ids.tobytes()
+        ends = [*starts[1:].tolist(), len(data)]
+        return {word: data[a:b] for word, a, b in zip(words, starts.tolist(), ends, strict=True)}
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
         first, *words = text.split(" ")
-        if not words:
-            return self._encode([text])[0]
         known = self._words
         missing = list({word for word in words if word not in known})
         if first[-1:].isspace() or any(not w or w[0].isspace() or w[-1].isspace() for w in missing):
-            return self._encode([text])[0]
-        if len(known) + len(missing) > REMEMBERED_WORDS:
-            known.clear()
-            missing = list(set(words))
-        known.update(zip(missing, self._encode([" " + word for word in missing]), strict=True))
-        return b"".join([self._encode([first])[0], *[known[word] for word in words]])
+            return self._encode(text).tobytes()
+        if missing:
+            new = self._encode_words(missing)
+            if len(known) < REMEMBERED_WORDS:
+                known.update(new)
+            return b"".join([self._encode(first).tobytes(), *[new.get(word) or known[word] for word in words]])
+        return b"".join([self._encode(first).tobytes(), *[known[word] for word in words]])
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:

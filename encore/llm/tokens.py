@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose counts a worker remembers before it starts afresh.
+#: Words whose counts a worker remembers: the first ones it meets, so all frequent ones.
 REMEMBERED_WORDS = 400_000
 
 
@@ -102,9 +102,9 @@ class TokenCounter:
             for piece in self._cut_pieces(part):
                 n = pieces.get(piece)
                 if n is None:
-                    if len(pieces) >= REMEMBERED_WORDS:
-                        pieces.clear()
-                    n = pieces[piece] = self._count_piece(piece)
+                    n = self._count_piece(piece)
+                    if len(pieces) < REMEMBERED_WORDS:
+                        pieces[piece] = n
                 total += n
         return total
 
@@ -114,9 +114,9 @@ class TokenCounter:
         for word in text.replace("\n", " ").split(" "):
             n = words.get(word)
             if n is None:
-                if len(words) >= REMEMBERED_WORDS:
-                    words.clear()
-                n = words[word] = self._count_word(word)
+                n = self._count_word(word)
+                if len(words) < REMEMBERED_WORDS:
+                    words[word] = n
             total += n
         return total
 
