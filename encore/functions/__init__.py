@@ -3,7 +3,6 @@
 from encore.functions.lines import (
     FIELD_COUNT,
     TAB,
-    TIME_FORMAT,
     UNKNOWN,
     format_play_time,
     millis_between,
@@ -17,7 +16,6 @@ from encore.functions.lines import (
 __all__ = [
     "FIELD_COUNT",
     "TAB",
-    "TIME_FORMAT",
     "UNKNOWN",
     "format_play_time",
     "millis_between",

@@ -25,9 +25,6 @@ FIELD_COUNT = 6
 # Title and artist given to every play whose line is malformed.
 UNKNOWN = "Unknown"
 
-# Time format of the log and of the reports: UTC with a literal 'Z'.
-TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
-
 # Exact text shape a play time must have before it is parsed.  ``\z`` anchors
 # at the very end of the text, so a trailing carriage return is rejected
 # (``$`` would also match before a final line terminator).
@@ -63,7 +60,10 @@ def parse_play_time(text: Column | str) -> Column:
 def format_play_time(ts: Column | str) -> Column:
     """Render an instant as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC, whatever the session zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), TIME_FORMAT)
+    # Seconds since 1970 added to a time without a zone: no clock change can move it.
+    since_1970 = F.make_dt_interval(secs=F.unix_seconds(ts).cast("decimal(18,6)"))
+    text = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_1970).cast("string")
+    return F.concat(F.replace(text, F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -124,12 +124,9 @@ def timed_plays(plays: DataFrame, on_bad_time: str = "drop") -> DataFrame:
     if on_bad_time == "drop":
         return plays.where(F.col("played_at").isNotNull())
     if on_bad_time == "error":
-        return plays.where(
-            F.when(
-                F.col("played_at").isNull(),
-                F.raise_error(F.lit("a play has a missing or unparseable time; see the time check table")),
-            ).otherwise(F.lit(True))
-        )
+        # The check is part of the value, so no later filter on the time can run before it.
+        failure = F.raise_error(F.lit("a play has a missing or unparseable time; see the time check table"))
+        return plays.withColumn("played_at", F.coalesce("played_at", failure.cast("timestamp")))
     raise ValueError(f"on_bad_time must be 'drop' or 'error', not {on_bad_time!r}")
 
 

@@ -78,6 +78,12 @@ def pending_file_count(lines: DataFrame, root: str) -> int:
     return new.count()
 
 
+def _lines_of(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The lines of the chosen files; the range of their names is a filter that the scan can use."""
+    first, last = chosen.agg(F.min("log_file"), F.max("log_file")).first()
+    return lines.where(F.col("log_file").between(first, last)).join(chosen, "log_file", "left_semi")
+
+
 def _run_tag(attempt: batch_outputs.Attempt) -> str:
     return f"{attempt.batch_id:012d}.{attempt.attempt}"
 
@@ -96,14 +102,14 @@ def load_new_files(
         return False
     attempt, chosen = started
     tag = F.lit(_run_tag(attempt))
-    parsed = parse_play_lines(lines.join(chosen, "log_file", "left_semi"), keep_value=True)
+    parsed = parse_play_lines(_lines_of(lines, chosen), keep_value=True)
     good = parsed.where(F.col("played_at").isNotNull()).select(
         *PLAYS_COLUMNS[:-1], utc_date("played_at").alias("play_date"), tag.alias("run_tag")
     )
     bad = parsed.where(F.col("played_at").isNull()).select(
         "log_file", "line_no", "value", "n_fields", tag.alias("run_tag")
     )
-    good.write.mode("append").partitionBy("play_date").parquet(f"{root}/plays")
+    good.hint("rebalance", "play_date").write.mode("append").partitionBy("play_date").parquet(f"{root}/plays")
     bad.write.mode("append").parquet(f"{root}/quarantine")
     batch_outputs.commit(lines.sparkSession, attempt)
     return True
@@ -151,7 +157,7 @@ def merge_song_play_counts(lines: DataFrame, root: str, *, max_files_per_run: in
     if started is None:
         return False
     attempt, chosen = started
-    fresh = song_play_counts(parse_play_lines(lines.join(chosen, "log_file", "left_semi")))
+    fresh = song_play_counts(parse_play_lines(_lines_of(lines, chosen)))
     if previous is not None:
         old = spark.read.schema(COUNTS_SCHEMA).parquet(previous.table("counts"))
         fresh = (
@@ -179,7 +185,7 @@ def merge_distinct_songs(lines: DataFrame, root: str, *, max_files_per_run: int
         return False
     attempt, chosen = started
     pairs = (
-        parse_play_lines(lines.join(chosen, "log_file", "left_semi"))
+        parse_play_lines(_lines_of(lines, chosen))
         .select("user_id", "track_name")
         .distinct()
     )

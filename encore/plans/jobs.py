@@ -93,11 +93,12 @@ def session_report_line() -> "F.Column":
 
 
 def _session_plays(lines: DataFrame, dropped_path: str | None, on_bad_time: str) -> DataFrame:
-    plays = parse_play_lines(lines)
-    if dropped_path and on_bad_time == "drop":
-        plays.where(F.col("played_at").isNull()).select(*LINE_KEYS, "user_id").write.mode(
-            "overwrite"
-        ).parquet(dropped_path)
+    audited = bool(dropped_path) and on_bad_time == "drop"
+    plays = parse_play_lines(lines, keep_value=audited)
+    if audited:
+        dropped = _save(plays.where(F.col("played_at").isNull()).select(*LINE_KEYS, "value"), f"{dropped_path}/lines")
+        dropped.agg(F.count("*").alias("dropped_lines")).write.mode("overwrite").parquet(f"{dropped_path}/count")
+        plays = plays.drop("value")
     return timed_plays(plays, on_bad_time)
 
 
@@ -113,8 +114,8 @@ def longest_sessions_job(
 ) -> DataFrame:
     """The ``n`` longest sessions with ordered playlists, as a table and a text report.
 
-    Lines with unusable times are written to ``paths.audit`` and left out
-    (``on_bad_time="drop"``), or make the job fail (``"error"``).  With
+    Lines with unusable times are written to ``lines`` under ``paths.audit``, their
+    number to ``count``, and left out (``on_bad_time="drop"``), or make the job fail (``"error"``).  With
     ``include_final=False`` each listener's last session is left out before
     ranking, as the original job did.
     """
@@ -167,7 +168,8 @@ def load_plays_job(lines: DataFrame, plays_path: str, quarantine_path: str) -> D
         utc_date("played_at").alias("play_date"),
     )
     bad = parsed.where(F.col("played_at").isNull()).select(*LINE_KEYS, "value", "n_fields")
-    good.write.mode("overwrite").partitionBy("play_date").parquet(plays_path)
+    # A day's plays are gathered before they are written, in parts of a good file size.
+    good.hint("rebalance", "play_date").write.mode("overwrite").partitionBy("play_date").parquet(plays_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
     return lines.sparkSession.read.parquet(plays_path)
 

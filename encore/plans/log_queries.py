@@ -212,44 +212,27 @@ def log_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_log_lines(spark, out)
 
 
-# Export files an incremental run takes at least, so that a load over the whole
-# table spans several runs exactly as files trickling in would.
-FILES_PER_RUN = 32
-
-# Runs a catch-up over a backlog is split into at most.  Every run looks up the
-# files not taken yet, so the run size grows with the backlog instead of the
-# number of runs.
-MAX_CATCH_UP_RUNS = 8
-
-
-def _files_per_run(lines: DataFrame, root: str) -> int:
-    pending = incremental.pending_file_count(lines, root)
-    return max(FILES_PER_RUN, -(-pending // MAX_CATCH_UP_RUNS))
-
-
-def incremental_plays_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Restartable load that adds only files not loaded yet, run until none is left."""
+def incremental_plays_load(spark: SparkSession, folder: str, files_per_run: int | None = None) -> DataFrame:
+    """Restartable load that adds only files not loaded yet, all at once or ``files_per_run`` at a time."""
     root = run_folder(spark, "incremental_plays_load")
     lines = read_play_log(spark, folder)
-    incremental.load_all_new_files(lines, root, max_files_per_run=_files_per_run(lines, root))
+    incremental.load_all_new_files(lines, root, max_files_per_run=files_per_run)
     return incremental.loaded_plays(spark, root)
 
 
-def upsert_song_play_counts(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_song_play_counts(spark: SparkSession, folder: str, files_per_run: int | None = None) -> DataFrame:
     """Song play counts kept current by merging the export files run by run."""
     root = run_folder(spark, "upsert_song_play_counts")
     lines = read_play_log(spark, folder)
-    per_run = _files_per_run(lines, root)
-    while incremental.merge_song_play_counts(lines, root, max_files_per_run=per_run):
+    while incremental.merge_song_play_counts(lines, root, max_files_per_run=files_per_run):
         pass
     return incremental.merged_table(spark, root, "counts", incremental.COUNTS_SCHEMA)
 
 
-def upsert_distinct_songs(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_distinct_songs(spark: SparkSession, folder: str, files_per_run: int | None = None) -> DataFrame:
     """Distinct songs per listener kept current by merging the export files run by run."""
     root = run_folder(spark, "upsert_distinct_songs")
     lines = read_play_log(spark, folder)
-    per_run = _files_per_run(lines, root)
-    while incremental.merge_distinct_songs(lines, root, max_files_per_run=per_run):
+    while incremental.merge_distinct_songs(lines, root, max_files_per_run=files_per_run):
         pass
     return incremental.merged_table(spark, root, "distinct", incremental.DISTINCT_SCHEMA)

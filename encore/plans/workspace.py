@@ -1,16 +1,13 @@
 """Where jobs keep intermediate tables, stream checkpoints and reports.
 
 Lineage is cut by writing tables to the shared folder that the cluster names
-in ``spark.checkpoint.dir``; on a cluster nothing is kept on a machine-local
-temporary folder.  Only a session running in local mode with no folder set
-gets a fresh scratch folder of its own.  Each call hands out a fresh run
-folder, so concurrent or repeated runs never collide and nothing has to be
-deleted.
+in ``spark.checkpoint.dir``; nothing is kept on a machine-local temporary folder.
+Each call hands out a fresh run folder, so concurrent or repeated runs never
+collide and nothing has to be deleted.
 """
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -20,16 +17,13 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    Taken from the context, else from ``spark.checkpoint.dir``.  A local-mode
-    session with neither gets a new scratch folder; on a cluster a missing
-    setting is an error, since tasks on other machines must see the tables.
+    Taken from the context, else from ``spark.checkpoint.dir``.  A session with
+    neither is an error, since tasks on other machines must see the tables.
     """
     context = spark.sparkContext
     root = context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root and context.master.startswith("local"):
-            root = tempfile.mkdtemp(prefix="encore-checkpoints-")
         if not root:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: jobs need a shared folder for their tables"

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ from encore.sources.files import hadoop_fs
 
 
 def _root_marker(root: str) -> str:
-    path = urlparse(root).path if "://" in root or root.startswith("file:") else root
-    return path.rstrip("/") + "/"
+    """The path of ``root`` without its file system, ended by a slash."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
 
 
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +34,8 @@ def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     the path rather than turned into partition columns.
     """
     marker = re.escape(_root_marker(root))
+    # Spark gives the path percent-encoded; a plus sign stands for itself in it.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     raw = (
         spark.read.format("text")
         .option("lineSep", "\n")
@@ -41,7 +43,7 @@ def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select(
             "value",
-            F.element_at(F.split(F.col("_metadata.file_path"), marker, 2), 2).alias("log_file"),
+            F.element_at(F.split(path, marker, 2), 2).alias("log_file"),
             F.col("_metadata.file_block_start").alias("_split_start"),
             F.monotonically_increasing_id().alias("_row_id"),
         )

@@ -15,9 +15,7 @@ the log's line rules.
   range can match, and landed files are sorted by id, so Parquet row-group
   statistics skip the rest of the history (fully so when ids grow with
   arrival, as sender-assigned ids usually do; the check stays exact either
-  way).  The table is partitioned by the day a message was received; with
-  ``redelivery_horizon_days`` set, only the partitions a retry can still hit
-  are read at all;
+  way).  The table is partitioned by the day a message was received;
 * every landed row carries the id of the micro-batch that landed it, so a
   replayed micro-batch tells its own earlier rows from older ones: it writes
   only what its first attempt did not, and still knows which messages are
@@ -32,7 +30,6 @@ the landed table as a stream, so they see each message once by construction.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.lines import utc_date
+from encore.operators.approx import estimated_distinct
 from encore.operators.ingest import parse_play_lines
 from encore.operators.songs import top_songs
 from encore.sources.files import path_exists
@@ -98,9 +96,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+# A file source ignores files that are older than its newest one by more than this.
+# Backfills and copies that keep their file times bring such files, and all of them count.
+OLDEST_FILE = "36500d"
+
+
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw feed as a stream over Parquet files at ``source`` (folder or glob)."""
-    reader = spark.readStream.schema(PLAY_FEED_SCHEMA)
+    reader = spark.readStream.schema(PLAY_FEED_SCHEMA).option("maxFileAge", OLDEST_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -108,7 +111,7 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
 
 def read_landed_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed plays table as a stream: each message exactly once."""
-    reader = spark.readStream.schema(LANDED_SCHEMA)
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("maxFileAge", OLDEST_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path)
@@ -150,7 +153,6 @@ def land_feed(
     checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
-    redelivery_horizon_days: int | None = None,
     on_landed: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = True,
 ):
@@ -166,18 +168,13 @@ def land_feed(
         session = batch.sparkSession
         firsts = first_copies(batch)
         own = None
-        lowest, highest, earliest = batch.agg(
-            F.min("message_id"), F.max("message_id"), F.min("received_at")
-        ).first()
+        lowest, highest = batch.agg(F.min("message_id"), F.max("message_id")).first()
         if lowest is not None and path_exists(session, table_path):
             landed = (
                 read_landed(session, table_path)
-                .select("message_id", "received_date", "landing_batch")
+                .select("message_id", "landing_batch")
                 .where(F.col("message_id").between(lowest, highest))
             )
-            if redelivery_horizon_days is not None:
-                since = (earliest - dt.timedelta(days=redelivery_horizon_days)).date()
-                landed = landed.where(F.col("received_date") >= F.lit(since))
             earlier = landed.where(F.col("landing_batch") < F.lit(batch_id)).select("message_id")
             firsts = firsts.join(earlier, "message_id", "left_anti")
             own = landed.where(F.col("landing_batch") == F.lit(batch_id)).select("message_id")
@@ -246,12 +243,12 @@ def run_distinct_songs(spark: SparkSession, landed_path: str, out_root: str, che
 
 
 def run_approx_distinct_songs(
-    spark: SparkSession, landed_path: str, out_root: str, checkpoint: str, rsd: float = 0.01, *, available_now: bool = True
+    spark: SparkSession, landed_path: str, out_root: str, checkpoint: str, *, available_now: bool = True
 ):
     """Estimated distinct titles per listener; the state is one small sketch per listener."""
     _keep_state_off_heap(spark)
     est = read_landed_stream(spark, landed_path).groupBy("user_id").agg(
-        F.approx_count_distinct("track_name", rsd=rsd).cast("double").alias("est_distinct_songs")
+        estimated_distinct("track_name").alias("est_distinct_songs")
     )
     writer = est.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(out_root))
     return _run(writer, checkpoint, available_now)

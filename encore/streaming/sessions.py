@@ -2,13 +2,14 @@
 
 Only on-time plays build sessions: a play whose message arrived more than
 ``max_delay_ms`` after it was played is late and is routed to a late-play
-table instead.  That rule gives an exact closing test.  Let the *arrival
-clock* be the earliest, over feed partitions, of the latest arrival time seen
-in that partition (every partition delivers in arrival order, which for a
-file source means that a partition's files become visible in the order its
-messages arrived: the source takes files by modification time).  Any on-time
-play not seen yet arrives after the clock, so it was played after
-``clock - max_delay_ms``.  A session whose last play is before
+table instead.  That rule gives an exact closing test.  The sender decides the
+feed partition, so a listener's plays come through one partition, whose *arrival
+clock* is the latest arrival time seen in it (every partition delivers in arrival
+order, which for a file source means that a partition's files become visible in
+the order its messages arrived: the source takes files by modification time).
+Plays without a listener can come from any sender and wait for the slowest
+partition.  Any on-time play not seen yet arrives after the clock, so it was
+played after ``clock - max_delay_ms``.  A session whose last play is before
 ``clock - max_delay_ms - max_gap_ms`` can therefore gain no play: it is
 closed and emitted.  Plays of sessions still open are carried to the next
 micro-batch as state.
@@ -56,6 +57,7 @@ OPEN_SCHEMA = T.StructType(
         T.StructField("user_id", T.StringType()),
         T.StructField("played_at", T.TimestampType()),
         T.StructField("track_name", T.StringType()),
+        T.StructField("feed_partition", T.IntegerType()),
     ]
 )
 
@@ -122,15 +124,19 @@ def session_step(
             .groupBy("feed_partition")
             .agg(F.max("last_received_at").alias("last_received_at"))
         )
-        clock = clocks.agg(F.min("last_received_at")).first()[0]
+        slowest = clocks.agg(F.min("last_received_at")).first()[0]
 
         tagged = assign_sessions(open_plays.unionByName(on_time), max_gap_ms, bucket_seconds)
-        if clock is None:
+        if slowest is None:
             tagged = tagged.withColumn("_open", F.lit(True))
         else:
-            horizon = F.lit(clock) - F.expr(f"INTERVAL {(max_gap_ms + max_delay_ms) // 1000} SECONDS")
-            first_open = tagged.where(F.col("played_at") >= horizon).groupBy("user_id").agg(
-                F.min("session_no").alias("_first_open")
+            clock = F.when(F.col("user_id") == "", F.lit(slowest)).otherwise(F.col("last_received_at"))
+            waited_ms = F.unix_millis(clock) - F.unix_millis("played_at")
+            first_open = (
+                tagged.join(F.broadcast(clocks), "feed_partition")  # one row per feed partition
+                .where(waited_ms <= F.lit(max_gap_ms + max_delay_ms))
+                .groupBy("user_id")
+                .agg(F.min("session_no").alias("_first_open"))
             )
             tagged = tagged.join(first_open, "user_id", "left").withColumn(
                 "_open", F.coalesce(F.col("session_no") >= F.col("_first_open"), F.lit(False))
