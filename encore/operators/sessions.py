@@ -17,10 +17,10 @@ spread over many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.lines import millis_between
+from encore.functions.lines import UNKNOWN, millis_between
 from encore.operators.ordered import BUCKET, concat_chunks, ordered_scan, sorted_chunks
 
 # Default session gap: 20 minutes.
@@ -288,6 +288,98 @@ def sessions_per_user(tagged: DataFrame) -> DataFrame:
     )
 
 
+def next_songs(
+    plays: DataFrame, n: int = 10, max_gap_ms: int = DEFAULT_MAX_GAP_MS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """For every song, the ``n`` songs most often played directly after it in a session.
+
+    A song is an (artist, title) pair; plays at the same instant are ordered by
+    title, then artist.  A song after itself and steps from or to a malformed
+    play (``Unknown``, ``Unknown``) are not counted, but such plays still stand
+    between their neighbours.  Ties go to the smaller artist, then title.
+    """
+    song = F.struct("artist_name", "track_name")
+    scanned = ordered_scan(
+        plays.select("user_id", "played_at", "track_name", "artist_name").withColumn(
+            "_play", F.struct("played_at", song.alias("song"))
+        ),
+        ["user_id"],
+        _time_bucket(bucket_seconds),
+        [*_ORDER, "artist_name"],
+        "_play",
+        previous="_before",
+    )
+    malformed = F.struct(F.lit(UNKNOWN).alias("artist_name"), F.lit(UNKNOWN).alias("track_name"))
+    before, after = F.col("_before.song"), F.col("_play.song")
+    steps = (
+        scanned.where(millis_between("played_at", "_before.played_at") <= F.lit(max_gap_ms))
+        .where((before != after) & (before != malformed) & (after != malformed))
+        .groupBy(
+            F.col("_before.song.artist_name").alias("artist_name"),
+            F.col("_before.song.track_name").alias("track_name"),
+            F.col("artist_name").alias("next_artist_name"),
+            F.col("track_name").alias("next_track_name"),
+        )
+        .agg(F.count(F.lit(1)).alias("times_next"))
+    )
+    place = Window.partitionBy("artist_name", "track_name").orderBy(
+        F.col("times_next").desc(), "next_artist_name", "next_track_name"
+    )
+    return (
+        steps.withColumn("position", F.row_number().over(place))
+        .where(F.col("position") <= n)
+        .select("artist_name", "track_name", "position", "next_artist_name", "next_track_name", "times_next")
+    )
+
+
+def session_pieces(tagged: DataFrame) -> DataFrame:
+    """Tagged plays as pieces of sessions: ``user_id, session_start, session_end, plays`` (in order).
+
+    A long session gives one piece for each of its time ranges.
+    """
+    return (
+        tagged.groupBy("user_id", "session_no", BUCKET)
+        .agg(
+            F.min("played_at").alias("session_start"),
+            F.max("played_at").alias("session_end"),
+            F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("plays"),
+        )
+        .drop("session_no", BUCKET)
+    )
+
+
+def join_pieces(pieces: DataFrame, max_gap_ms: int = DEFAULT_MAX_GAP_MS) -> DataFrame:
+    """Whole, numbered sessions from pieces that may touch or overlap, such as old sessions and late plays.
+
+    Two pieces belong together when no gap above ``max_gap_ms`` lies between
+    them.  That needs only their bounds, so the plays of a listener are never
+    gathered in one task; a listener has at most one session for each
+    ``max_gap_ms`` of time, which bounds the bounds.
+    """
+    in_time = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (millis_between("session_start", reached) > F.lit(max_gap_ms))
+    bounds = ["user_id", "session_start", "session_end"]
+    numbered = (
+        pieces.select(*bounds)
+        .distinct()
+        .withColumn("_opens", opens.cast("long"))
+        .withColumn("session_no", F.sum("_opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("is_final", F.col("session_no") == F.sum("_opens").over(Window.partitionBy("user_id")))
+        .drop("_opens")
+    )
+    return (
+        pieces.join(numbered, bounds)
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.max("is_final").alias("is_final"),
+            F.sort_array(F.flatten(F.collect_list("plays"))).alias("plays"),
+        )
+    )
+
+
 __all__ = [
     "DEFAULT_BUCKET_SECONDS",
     "DEFAULT_MAX_GAP_MS",
@@ -297,12 +389,15 @@ __all__ = [
     "closed_sessions",
     "exact_gap_plays",
     "flatten_sessions",
+    "join_pieces",
     "longest_session_per_user",
     "longest_sessions",
     "longest_sessions_with_playlists",
+    "next_songs",
     "order_plays",
     "session_bounds",
     "session_length_histogram",
+    "session_pieces",
     "session_song_counts",
     "sessions",
     "sessions_per_user",

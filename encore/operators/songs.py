@@ -14,7 +14,7 @@ ever contributes one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.lines import utc_date
@@ -123,3 +123,25 @@ def hourly_listening_profile(plays: DataFrame) -> DataFrame:
         .groupBy(hour.alias("hour_of_day"))
         .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
     )
+
+
+def weekly_song_chart(plays: DataFrame, n: int = DEFAULT_TOP_SONGS) -> DataFrame:
+    """The ``n`` most played songs of every UTC calendar week, with their places in the week before.
+
+    ``week_start`` is a Monday.  Ties are broken as in :func:`top_songs`.
+    ``previous_position`` is null for a song that was not in the chart of the
+    week directly before.  Every task keeps its best ``n`` songs of a week, so
+    only those meet in the ranking.
+    """
+    counts = (
+        plays.where(F.col("played_at").isNotNull())
+        .groupBy(F.trunc(utc_date("played_at"), "week").alias("week_start"), "artist_name", "track_name")
+        .agg(F.count(F.lit(1)).alias("play_count"))
+    )
+    place = Window.partitionBy("week_start").orderBy(F.col("play_count").desc(), "artist_name", "track_name")
+    chart = counts.withColumn("position", F.row_number().over(place)).where(F.col("position") <= n)
+    of_song = Window.partitionBy("artist_name", "track_name").orderBy("week_start")
+    week_before = F.lag("week_start").over(of_song) == F.date_sub("week_start", 7)
+    return chart.withColumn("previous_position", F.when(week_before, F.lag("position").over(of_song))).select(
+        "week_start", "position", "artist_name", "track_name", "play_count", "previous_position"
+    )

@@ -17,7 +17,7 @@ from encore.operators.audits import out_of_order_plays
 from encore.operators.songs import top_songs
 from encore.plans.workspace import run_folder
 from encore.sources.tables import feed_source_pattern, read_play_feed
-from encore.streaming import batch_outputs
+from encore.streaming import activity, batch_outputs
 from encore.streaming import feed as feed_streams
 from encore.streaming import sessions as feed_sessions_stream
 from encore.streaming.feed import INGEST_COLUMNS
@@ -115,6 +115,16 @@ def feed_longest_sessions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feed_listener_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listener of the feed: messages, on-time plays, late plays and sessions so far."""
+    root = run_folder(spark, "feed_listener_activity")
+    out, sessions = f"{root}/activity", f"{root}/sessions"
+    activity.run_listener_activity(
+        spark, feed_source_pattern(folder), f"{root}/plays", out, sessions, f"{root}/_checkpoints/activity"
+    )
+    return activity.listener_activity(spark, out, sessions)
+
+
 def feed_duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the feed delivered more than once, with their copies and positions."""
     feed = read_play_feed(spark, folder)

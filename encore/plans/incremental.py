@@ -21,8 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.lines import utc_date
-from encore.operators.ingest import parse_play_lines
+from encore.functions.lines import millis_between, utc_date
+from encore.operators.ingest import parse_play_lines, timed_plays
+from encore.operators.sessions import (
+    DEFAULT_MAX_GAP_MS,
+    SESSION_COLUMNS,
+    assign_sessions,
+    join_pieces,
+    session_pieces,
+)
 from encore.operators.songs import song_play_counts
 from encore.sources.files import path_exists
 from encore.streaming import batch_outputs
@@ -40,6 +47,9 @@ COUNTS_SCHEMA = T.StructType(
 )
 PAIRS_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("track_name", T.StringType())])
 DISTINCT_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("distinct_songs", T.LongType())])
+PIECES_SCHEMA = "user_id string, session_start timestamp, session_end timestamp, " \
+                "plays array<struct<played_at: timestamp, track_name: string>>"
+MERGED_SESSIONS_SCHEMA = f"{PIECES_SCHEMA}, session_no bigint, is_final boolean"
 
 
 def _runs(root: str) -> str:
@@ -212,3 +222,39 @@ def merge_distinct_songs(lines: DataFrame, root: str, *, max_files_per_run: int
 def merged_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     """The table ``name`` of the last committed merge run."""
     return batch_outputs.read_latest(spark, _runs(root), name, schema)
+
+
+def merge_sessions(
+    lines: DataFrame, root: str, *, max_gap_ms: int = DEFAULT_MAX_GAP_MS, max_files_per_run: int | None = None
+) -> bool:
+    """Merge not-yet-merged files into the session table.
+
+    The new plays become pieces of sessions first.  A piece then starts a
+    session, extends one or joins several, whatever order the files come in, so
+    the table always equals one built from all merged files at once.  Returns
+    whether a run took any file.
+    """
+    spark = lines.sparkSession
+    previous = batch_outputs.latest(spark, _runs(root))
+    started = _start_run(lines, root, max_files_per_run)
+    if started is None:
+        return False
+    attempt, chosen = started
+    plays = timed_plays(parse_play_lines(_lines_of(lines, chosen)))
+    batch_outputs.write(attempt, "pieces", session_pieces(assign_sessions(plays, max_gap_ms)))
+    tables = [attempt.table("pieces")] + ([previous.table("sessions")] if previous else [])
+    pieces = spark.read.schema(PIECES_SCHEMA).parquet(*tables)
+    batch_outputs.write(attempt, "sessions", join_pieces(pieces, max_gap_ms))
+    batch_outputs.commit(spark, attempt)
+    return True
+
+
+def merged_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The session table as the last committed merge run left it."""
+    table = merged_table(spark, root, "sessions", MERGED_SESSIONS_SCHEMA)
+    return (
+        table.withColumn("duration_ms", millis_between("session_end", "session_start"))
+        .withColumn("n_plays", F.size("plays").cast("long"))
+        .withColumn("playlist", F.col("plays.track_name"))
+        .select(*SESSION_COLUMNS)
+    )

@@ -112,6 +112,16 @@ def artist_play_counts(spark: SparkSession, folder: str) -> DataFrame:
     return songs.artist_play_counts(_plays(spark, folder))
 
 
+def weekly_song_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """The top 100 songs of every week, with their places in the week before."""
+    return songs.weekly_song_chart(_plays(spark, folder))
+
+
+def next_song_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every song, the 10 songs most often played right after it in a session."""
+    return sessions.next_songs(ingest.timed_plays(_plays(spark, folder)), 10)
+
+
 def approx_distinct_songs_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct titles per listener (HyperLogLog++)."""
     return approx.approx_distinct(_plays(spark, folder), ["user_id"], "track_name", "est_distinct_songs")
@@ -236,3 +246,12 @@ def upsert_distinct_songs(spark: SparkSession, folder: str, files_per_run: int |
     while incremental.merge_distinct_songs(lines, root, max_files_per_run=files_per_run):
         pass
     return incremental.merged_table(spark, root, "distinct", incremental.DISTINCT_SCHEMA)
+
+
+def incremental_session_table(spark: SparkSession, folder: str, files_per_run: int | None = None) -> DataFrame:
+    """The session table kept current by merging the export files run by run, late plays included."""
+    root = run_folder(spark, "incremental_session_table")
+    lines = read_play_log(spark, folder)
+    while incremental.merge_sessions(lines, root, max_files_per_run=files_per_run):
+        pass
+    return incremental.merged_sessions(spark, root)

@@ -144,7 +144,7 @@ def session_step(
         tagged = tagged.persist()
         closed = sessions(tagged.where(~F.col("_open"))).select(*FEED_SESSION_COLUMNS)
         still_open = tagged.where(F.col("_open")).select(*OPEN_SCHEMA.fieldNames())
-        open_sessions = sessions(tagged.where(F.col("_open"))).select(*FEED_SESSION_COLUMNS)
+        standing = sessions(tagged.where(F.col("_open"))).select(*FEED_SESSION_COLUMNS)
         top_closed = longest_sessions(top_closed.unionByName(closed), n)
 
         attempt = batch_outputs.new_attempt(out_root, batch_id)
@@ -154,7 +154,7 @@ def session_step(
         batch_outputs.write(attempt, "clocks", clocks)
         batch_outputs.write(attempt, "top_closed", top_closed)
         written_top = session.read.schema(SESSION_SCHEMA).parquet(attempt.table("top_closed"))
-        batch_outputs.write(attempt, "board", longest_sessions(written_top.unionByName(open_sessions), n))
+        batch_outputs.write(attempt, "board", longest_sessions(written_top.unionByName(standing), n))
         batch_outputs.commit(session, attempt)
         tagged.unpersist()
 
@@ -190,6 +190,18 @@ def run_feed_sessions(
     )
 
 
+def open_sessions(
+    spark: SparkSession,
+    out_root: str,
+    *,
+    max_gap_ms: int = DEFAULT_MAX_GAP_MS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """The sessions that later plays could still change, as they stand."""
+    plays = batch_outputs.read_latest(spark, out_root, "open", OPEN_SCHEMA)
+    return sessions(assign_sessions(plays, max_gap_ms, bucket_seconds)).select(*FEED_SESSION_COLUMNS)
+
+
 def final_sessions(
     spark: SparkSession,
     out_root: str,
@@ -199,12 +211,8 @@ def final_sessions(
 ) -> DataFrame:
     """Every session once the stream has ended: all closed ones plus those still open."""
     closed = batch_outputs.read_all(spark, out_root, "closed", SESSION_SCHEMA)
-    last = batch_outputs.latest(spark, out_root)
-    if last is None:
-        return closed
-    open_plays = spark.read.schema(OPEN_SCHEMA).parquet(last.table("open"))
-    flushed = sessions(assign_sessions(open_plays, max_gap_ms, bucket_seconds)).select(*FEED_SESSION_COLUMNS)
-    return closed.unionByName(flushed)
+    still_open = open_sessions(spark, out_root, max_gap_ms=max_gap_ms, bucket_seconds=bucket_seconds)
+    return closed.unionByName(still_open)
 
 
 def current_board(spark: SparkSession, out_root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from encore.plans import incremental
 from encore.plans.reference import reference_sql
 from encore.sources.tables import read_play_feed, read_play_log
-from encore.streaming import batch_outputs
+from encore.streaming import activity, batch_outputs
 from encore.streaming import feed as feed_streams
 from encore.streaming import sessions as feed_sessions
 from encore.streaming.feed import INGEST_COLUMNS
@@ -147,3 +147,29 @@ def test_merged_counts_equal_a_full_count_after_many_runs(spark, folder, scratch
     distinct = incremental.merged_table(spark, distinct_root, "distinct", incremental.DISTINCT_SCHEMA)
     assert_same_rows(counts, reference_sql("upsert_song_play_counts"), folder)
     assert_same_rows(distinct, reference_sql("upsert_distinct_songs"), folder)
+
+
+def test_merged_sessions_equal_a_full_build_after_many_runs(spark, folder, scratch):
+    lines = read_play_log(spark, folder)
+    # The newest files first: later runs bring earlier plays, which extend, join and renumber sessions.
+    newest = lines.where(F.col("log_file") >= "playlogs/dt=2024-02-15")
+    assert incremental.merge_sessions(newest, scratch)
+    assert incremental._start_run(lines, scratch, 10)  # stops before committing
+    while incremental.merge_sessions(lines, scratch, max_files_per_run=20):
+        pass
+    assert not incremental.merge_sessions(lines, scratch)
+    assert_same_rows(incremental.merged_sessions(spark, scratch), reference_sql("incremental_session_table"), folder)
+
+
+def test_listener_activity_survives_stops_restarts_and_replays(spark, folder, scratch):
+    files = _feed_files(spark, folder, scratch)
+    source, out, built, checkpoint = (f"{scratch}/{name}" for name in ("source", "activity", "sessions", "ckpt"))
+    half = len(files) // 2
+    for wave in (files[:half], files[half:]):
+        _deliver(wave, source)
+        activity.run_listener_activity(
+            spark, source, f"{scratch}/plays", out, built, checkpoint, max_files_per_trigger=2
+        )
+        _forget_last_commit(checkpoint)
+    activity.run_listener_activity(spark, source, f"{scratch}/plays", out, built, checkpoint)
+    assert_same_rows(activity.listener_activity(spark, out, built), reference_sql("feed_listener_activity"), folder)
