@@ -25,6 +25,8 @@ SLOTS = 1 << 15
 FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 #: Texts scored by one matrix product.
 BATCH = 64
+#: Groups of tasks that choose sample texts apart.
+TASK_GROUPS = 16
 UNKNOWN = "und"
 
 
@@ -89,18 +91,17 @@ def sample_labelled(docs: DataFrame, per_language: int, longest: int) -> pd.Data
     """Up to ``per_language`` texts of every language of at most ``longest`` characters: ``text, lang``.
 
     Those with the smallest hashes, so the sample doesn't depend on the partitions.
+    Groups of tasks choose among their texts first, so none meets those of all tasks.
     """
-    order = Window.partitionBy("lang").orderBy("place", "text")
-    return (
+    rows = (
         docs.where("lang IS NOT NULL AND text IS NOT NULL")
         .where(F.length("text").between(1, longest))
-        .select("text", "lang", F.xxhash64("text").alias("place"))
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= per_language)
-        .orderBy("lang", "rank")
-        .select("text", "lang")
-        .toPandas()
+        .select("text", "lang", F.xxhash64("text").alias("place"), (F.spark_partition_id() % TASK_GROUPS).alias("tasks"))
     )
+    for group in (["lang", "tasks"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("place", "text")
+        rows = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    return rows.orderBy("lang", "rank").select("text", "lang").toPandas()
 
 
 def learn_languages(docs: DataFrame, per_language: int = 300, longest: int = 20_000) -> LanguageModel:
