@@ -17,7 +17,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from encore.plans import incremental
+from encore.plans import incremental, jobs
 from encore.plans.reference import reference_sql
 from encore.sources.tables import read_play_feed, read_play_log
 from encore.streaming import activity, batch_outputs
@@ -173,3 +173,51 @@ def test_listener_activity_survives_stops_restarts_and_replays(spark, folder, sc
         _forget_last_commit(checkpoint)
     activity.run_listener_activity(spark, source, f"{scratch}/plays", out, built, checkpoint)
     assert_same_rows(activity.listener_activity(spark, out, built), reference_sql("feed_listener_activity"), folder)
+
+
+def test_streams_over_the_landed_feed_survive_stops_restarts_and_replays(spark, folder, scratch):
+    files = _feed_files(spark, folder, scratch)
+    source, landed = f"{scratch}/source", f"{scratch}/plays"
+    half = len(files) // 2
+    tables = {
+        "feed_song_play_counts": feed_streams.run_song_counts,
+        "feed_popular_songs": feed_streams.run_popular_songs,
+        "feed_distinct_songs": feed_streams.run_distinct_songs,
+        "estimates": feed_streams.run_approx_distinct_songs,
+    }
+    quarantines = {
+        "feed_late_plays": feed_streams.late_plays,
+        "feed_malformed_quarantine": feed_streams.malformed_messages,
+    }
+    for wave in (files[:half], files[half:], []):
+        if wave:
+            _deliver(wave, source)
+            feed_streams.land_feed(spark, source, landed, f"{scratch}/ckpt")
+        for name, run in tables.items():
+            run(spark, landed, f"{scratch}/{name}", f"{scratch}/ckpt-{name}")
+        for name, select in quarantines.items():
+            feed_streams.run_quarantine(spark, landed, f"{scratch}/{name}", f"{scratch}/ckpt-{name}", select)
+        if wave:
+            for name in (*tables, *quarantines):
+                _forget_last_commit(f"{scratch}/ckpt-{name}")
+
+    def current(name):
+        return spark.read.parquet(batch_outputs.latest(spark, f"{scratch}/{name}").table("result"))
+
+    for name in ("feed_song_play_counts", "feed_popular_songs", "feed_distinct_songs"):
+        assert_same_rows(current(name), reference_sql(name), folder)
+    for name in quarantines:
+        assert_same_rows(spark.read.parquet(f"{scratch}/{name}"), reference_sql(name), folder)
+    both = current("feed_distinct_songs").join(current("estimates"), "user_id", "full")
+    near = F.abs(F.col("est_distinct_songs") - F.col("distinct_songs")) <= 0.1 * F.col("distinct_songs")
+    assert both.where(~F.coalesce(near, F.lit(False))).count() == 0
+
+
+def test_quarantines_of_both_loads_hold_every_line_without_a_time(spark, folder, scratch):
+    lines = read_play_log(spark, folder)
+    jobs.load_plays_job(lines, f"{scratch}/full/plays", f"{scratch}/full/quarantine")
+    incremental.load_all_new_files(lines, f"{scratch}/runs", max_files_per_run=40)
+    wanted = incremental.parse_play_lines(lines, keep_value=True).where("played_at IS NULL")
+    wanted = sorted(map(tuple, wanted.select("log_file", "line_no", "value", "n_fields").collect()))
+    for found in (spark.read.parquet(f"{scratch}/full/quarantine"), incremental.loaded_quarantine(spark, f"{scratch}/runs")):
+        assert sorted(map(tuple, found.select("log_file", "line_no", "value", "n_fields").collect())) == wanted
