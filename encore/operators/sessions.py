@@ -348,8 +348,8 @@ def session_pieces(tagged: DataFrame) -> DataFrame:
     )
 
 
-def join_pieces(pieces: DataFrame, max_gap_ms: int = DEFAULT_MAX_GAP_MS) -> DataFrame:
-    """Whole, numbered sessions from pieces that may touch or overlap, such as old sessions and late plays.
+def number_pieces(pieces: DataFrame, max_gap_ms: int = DEFAULT_MAX_GAP_MS) -> DataFrame:
+    """Adds ``session_no`` and ``is_final`` to pieces of sessions (``user_id, session_start, session_end``).
 
     Two pieces belong together when no gap above ``max_gap_ms`` lies between
     them.  That needs only their bounds, so the plays of a listener are never
@@ -359,15 +359,18 @@ def join_pieces(pieces: DataFrame, max_gap_ms: int = DEFAULT_MAX_GAP_MS) -> Data
     in_time = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = reached.isNull() | (millis_between("session_start", reached) > F.lit(max_gap_ms))
-    bounds = ["user_id", "session_start", "session_end"]
-    numbered = (
-        pieces.select(*bounds)
-        .distinct()
-        .withColumn("_opens", opens.cast("long"))
+    return (
+        pieces.withColumn("_opens", opens.cast("long"))
         .withColumn("session_no", F.sum("_opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("is_final", F.col("session_no") == F.sum("_opens").over(Window.partitionBy("user_id")))
         .drop("_opens")
     )
+
+
+def join_pieces(pieces: DataFrame, max_gap_ms: int = DEFAULT_MAX_GAP_MS) -> DataFrame:
+    """Whole, numbered sessions from pieces that may touch or overlap, such as old sessions and late plays."""
+    bounds = ["user_id", "session_start", "session_end"]
+    numbered = number_pieces(pieces.select(*bounds).distinct(), max_gap_ms)
     return (
         pieces.join(numbered, bounds)
         .groupBy("user_id", "session_no")
@@ -380,6 +383,22 @@ def join_pieces(pieces: DataFrame, max_gap_ms: int = DEFAULT_MAX_GAP_MS) -> Data
     )
 
 
+def sessions_within(
+    bounds: DataFrame, plays: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """Sessions with playlists for known ``bounds`` (``user_id, session_no, session_start, session_end, is_final``).
+
+    Plays meet the bounds by listener and time range, so a very long session is
+    put together from many tasks.
+    """
+    first, last = (F.floor(F.unix_seconds(c) / F.lit(bucket_seconds)).cast("long") for c in ("session_start", "session_end"))
+    ranges = bounds.withColumn(BUCKET, F.explode(F.sequence(first, last)))
+    placed = plays.select("user_id", *_ORDER).withColumn(BUCKET, _time_bucket(bucket_seconds))
+    inside = F.col("played_at").between(F.col("session_start"), F.col("session_end"))
+    tagged = placed.join(ranges, ["user_id", BUCKET]).where(inside)
+    return sessions(tagged.drop("session_start", "session_end"))
+
+
 __all__ = [
     "DEFAULT_BUCKET_SECONDS",
     "DEFAULT_MAX_GAP_MS",
@@ -394,6 +413,7 @@ __all__ = [
     "longest_sessions",
     "longest_sessions_with_playlists",
     "next_songs",
+    "number_pieces",
     "order_plays",
     "session_bounds",
     "session_length_histogram",
@@ -401,6 +421,7 @@ __all__ = [
     "session_song_counts",
     "sessions",
     "sessions_per_user",
+    "sessions_within",
     "simultaneous_plays",
     "user_histories",
     "user_session_lists",

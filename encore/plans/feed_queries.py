@@ -100,7 +100,7 @@ def feed_sessions(spark: SparkSession, folder: str) -> DataFrame:
     feed_sessions_stream.run_feed_sessions(
         spark, feed_source_pattern(folder), f"{root}/plays", out, f"{root}/_checkpoints/sessions"
     )
-    return feed_sessions_stream.final_sessions(spark, out)
+    return feed_sessions_stream.final_sessions(spark, f"{root}/plays", out)
 
 
 def feed_longest_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +110,7 @@ def feed_longest_sessions(spark: SparkSession, folder: str) -> DataFrame:
     feed_sessions_stream.run_feed_sessions(
         spark, feed_source_pattern(folder), f"{root}/plays", out, f"{root}/_checkpoints/sessions"
     )
-    return feed_sessions_stream.current_board(spark, out).select(
+    return feed_sessions_stream.current_board(spark, f"{root}/plays", out).select(
         "user_id", "session_start", "session_end", "duration_ms", "playlist"
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from encore.operators.sessions import DEFAULT_MAX_GAP_MS
 from encore.streaming import batch_outputs
 from encore.streaming.feed import DEFAULT_MAX_DELAY_MS, land_feed
-from encore.streaming.sessions import SESSION_SCHEMA, open_sessions, session_step
+from encore.streaming.sessions import SESSION_SCHEMA, open_bounds, session_step
 
 COUNTS = ["messages", "on_time_plays", "late_plays", "sessions"]
 CHANGES_SCHEMA = "user_id string, messages bigint, on_time_plays bigint, late_plays bigint, sessions bigint"
@@ -32,6 +32,7 @@ def _only_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def activity_step(
+    landed_path: str,
     out_root: str,
     sessions_root: str,
     *,
@@ -39,7 +40,7 @@ def activity_step(
     max_delay_ms: int = DEFAULT_MAX_DELAY_MS,
 ) -> Callable[[DataFrame, int], None]:
     """Per micro-batch: build sessions into ``sessions_root``, then append the changes to ``out_root``."""
-    sessionise = session_step(sessions_root, max_gap_ms=max_gap_ms, max_delay_ms=max_delay_ms)
+    sessionise = session_step(landed_path, sessions_root, max_gap_ms=max_gap_ms, max_delay_ms=max_delay_ms)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         sessionise(batch, batch_id)
@@ -79,7 +80,7 @@ def run_listener_activity(
         landed_path,
         checkpoint,
         max_files_per_trigger=max_files_per_trigger,
-        on_landed=activity_step(out_root, sessions_root),
+        on_landed=activity_step(landed_path, out_root, sessions_root),
         available_now=available_now,
     )
 
@@ -87,4 +88,4 @@ def run_listener_activity(
 def listener_activity(spark: SparkSession, out_root: str, sessions_root: str) -> DataFrame:
     """One row per listener so far: ``user_id, messages, on_time_plays, late_plays, sessions``."""
     changes = batch_outputs.read_all(spark, out_root, "changes", CHANGES_SCHEMA)
-    return _total(changes.unionByName(_only_sessions(open_sessions(spark, sessions_root))))
+    return _total(changes.unionByName(_only_sessions(open_bounds(spark, sessions_root))))

@@ -54,7 +54,21 @@ def test_a_silent_partition_holds_up_only_its_own_listeners(spark, scratch):
     run()
     closed = batch_outputs.read_all(spark, out, "closed", sessions.SESSION_SCHEMA).collect()
     assert [(r.user_id, r.session_start) for r in closed] == [("busy", DAY)]
-    assert sessions.final_sessions(spark, out).count() == 4
+    assert sessions.final_sessions(spark, f"{scratch}/plays", out).count() == 4
+
+
+def test_a_session_without_a_pause_costs_one_row_of_state(spark, scratch):
+    source, landed, out = (f"{scratch}/{name}" for name in ("in", "plays", "out"))
+    for i in range(3):
+        rows = [_message(100 * i + j, 0, "tireless", 1000 * i + 10 * j) for j in range(100)]
+        _deliver(spark, source, str(i), [*rows, _message(1000 + i, 0, f"guest {i}", 1000 * i)], 1 - 0.1 * i)
+        sessions.run_feed_sessions(spark, source, landed, out, f"{scratch}/checkpoint")
+        state = spark.read.parquet(batch_outputs.latest(spark, out).table("parts")).where("is_open")
+        assert state.where("user_id = 'tireless'").count() == 1
+    longest = sessions.current_board(spark, landed, out, 1).first()
+    assert (longest.user_id, longest.n_plays, len(longest.playlist)) == ("tireless", 300, 300)
+    assert longest.session_end - longest.session_start == dt.timedelta(minutes=2990)
+    assert sessions.final_sessions(spark, landed, out).count() == 4
 
 
 @pytest.mark.parametrize("name", ["in put", "100% + more", "plain"])

@@ -101,7 +101,7 @@ def test_feed_sessions_survive_stops_restarts_and_replays(spark, folder, scratch
         if i == 2:
             _forget_last_commit(checkpoint)
     assert len(batch_outputs.committed(spark, out)) > WAVES
-    result = feed_sessions.final_sessions(spark, out).select(*feed_sessions.FEED_SESSION_COLUMNS)
+    result = feed_sessions.final_sessions(spark, landed, out).select(*feed_sessions.FEED_SESSION_COLUMNS)
     assert_same_rows(result, reference_sql("feed_sessions"), folder)
 
 
