@@ -6,4 +6,5 @@
 * ``sessions``  gap-based listening sessions and what is built on them.
 * ``audits``    duplicates, out-of-order arrivals, per-file quality.
 * ``approx``    sketch-based estimates.
+* ``tastes``    recommendations from listeners with similar taste.
 """

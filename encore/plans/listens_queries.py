@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import approx, ingest, sessions, songs
+from encore.operators import approx, ingest, sessions, songs, tastes
 from encore.sources.tables import read_listens
 
 PLAY_ROW = ["user_id", "play_no", "played_at", "track_name", "gap_ms"]
@@ -56,6 +56,11 @@ def top_songs(spark: SparkSession, folder: str) -> DataFrame:
     return songs.top_songs(songs.song_play_counts(_plays(spark, folder)), songs.DEFAULT_TOP_SONGS)
 
 
+def song_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """For every listener, 10 songs they have not played that listeners with similar taste play."""
+    return tastes.recommend_songs(_plays(spark, folder), 10)
+
+
 def song_listener_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct listeners and plays per song."""
     return songs.song_listener_counts(_plays(spark, folder))
