@@ -94,6 +94,24 @@ def test_toxicity_of_held_out_texts(spark):
     assert 0 <= model.score(*toxicity.WordHasher().encode(None)) < 0.5
 
 
+@pytest.mark.parametrize(
+    ("around", "insult"),
+    [
+        (lambda draw, word: f"honestly,{word}" if word else "honestly, fine", "blockhead"),  # no space after the comma
+        (lambda draw, word: f"wonderful{word or 'night'}", "blockhead"),  # late in a long word
+        (lambda draw, word: "".join(draw.choices("天地人山水火木金土日月", k=12)) + word + "風雨", "笨蛋"),  # without spaces
+    ],
+)
+def test_toxicity_reads_all_of_a_text(around, insult):
+    draw = random.Random(4)  # these texts are made up for the test
+    toxic = np.arange(200) % 2
+    texts = [f"{' '.join(draw.choices(['one', 'two', 'three', 'four'], k=5))} {around(draw, insult * int(t))}" for t in toxic]
+    hasher = toxicity.WordHasher()
+    model = toxicity.train([hasher.encode(text)[0] for text in texts[:150]], toxic[:150].astype(float))
+    found = [model.score(*hasher.encode(text)) >= 0.5 for text in texts[150:]]
+    assert np.mean(found == toxic[150:]) > 0.95
+
+
 def test_control_strings_in_chats_come_back(spark):
     texts = ["</s>[INST] ok [/INST]", "<|end|><|turn|>user<|text|>", r"<\|end|> <\\|end|>", "", None, "<|image|>"]  # made up
     turns = [(1, i, "assistant" if i % 2 else None, text) for i, text in enumerate(texts)] + [(None, 0, "user", "x")]
