@@ -112,6 +112,18 @@ def test_toxicity_reads_all_of_a_text(around, insult):
     assert np.mean(found == toxic[150:]) > 0.95
 
 
+def test_tasks_pass_on_a_bounded_number_of_labels(spark):
+    labels = spark.range(20_000).selectExpr("id AS doc_id", "CAST(id % 10 = 0 AS int) AS toxic")
+    chosen = toxicity.sample_labels(labels, 1500)
+    for kind in (0, 1):
+        rows = labels.where(F.col("toxic") == kind).select("doc_id", F.xxhash64("doc_id").alias("place")).collect()
+        wanted = sorted(rows, key=lambda r: r.place)[:1500]
+        assert {r.doc_id for r in wanted} == {r.doc_id for r in chosen.where(F.col("toxic") == kind).collect()}
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") == 2
+    assert "Exchange" not in plan
+
+
 def test_control_strings_in_chats_come_back(spark):
     texts = ["</s>[INST] ok [/INST]", "<|end|><|turn|>user<|text|>", r"<\|end|> <\\|end|>", "", None, "<|image|>"]  # made up
     turns = [(1, i, "assistant" if i % 2 else None, text) for i, text in enumerate(texts)] + [(None, 0, "user", "x")]
