@@ -88,14 +88,18 @@ def fit_language_model(texts: list[str], labels: list[str], landmarks: int = 50,
 
 
 def sample_labelled(docs: DataFrame, per_language: int, longest: int) -> pd.DataFrame:
-    """Up to ``per_language`` texts of every language of at most ``longest`` characters: ``text, lang``.
+    """Up to ``per_language`` texts of every language: ``text, lang``.
 
+    Texts above ``longest`` characters are divided into passages of that length, each a text of its own.
     Those with the smallest hashes, so the sample doesn't depend on the partitions.
     Groups of tasks choose among their texts first, so none meets those of all tasks.
     """
+    passages = F.when(F.length("text") <= longest, F.array("text")).otherwise(
+        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{longest}}}"), F.lit(0))
+    )
     rows = (
-        docs.where("lang IS NOT NULL AND text IS NOT NULL")
-        .where(F.length("text").between(1, longest))
+        docs.where("lang IS NOT NULL AND text <> ''")
+        .select(F.explode(passages).alias("text"), "lang")
         .select("text", "lang", F.xxhash64("text").alias("place"), (F.spark_partition_id() % TASK_GROUPS).alias("tasks"))
     )
     for group in (["lang", "tasks"], ["lang"]):
@@ -107,8 +111,8 @@ def sample_labelled(docs: DataFrame, per_language: int, longest: int) -> pd.Data
 def learn_languages(docs: DataFrame, per_language: int = 300, longest: int = 20_000) -> LanguageModel:
     """Fit a model on a bounded sample of the labelled rows of ``docs`` (``text, lang``).
 
-    The driver holds ``per_language`` texts of each language at most, none above
-    ``longest`` characters.  Without labelled rows every text will be ``und``.
+    The driver holds ``per_language`` texts or passages of each language at most,
+    none above ``longest`` characters.  Without labelled rows every text will be ``und``.
     """
     sample = sample_labelled(docs, per_language, longest)
     return fit_language_model(list(sample["text"]), list(sample["lang"]))
@@ -127,5 +131,10 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language, with all their columns."""
+    """The rows of ``docs`` whose text is in some language, with all their columns.
+
+    If the model knows no language, any text with a letter counts.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(predicted_language(F.col("text"), model)["lang_pred"] != UNKNOWN)

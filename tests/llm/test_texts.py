@@ -81,6 +81,22 @@ def test_languages_of_held_out_documents(spark, small_dir):
     assert model.predict([None, "", "12 !", "the cat and the dog of the house"])[0] == ["und", "und", "und", "en"]
 
 
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    rows = [(0, "a text", None), (1, "你好", None), (2, "12 !?", None), (3, None, None), (4, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.keep_known_languages(docs, language.learn_languages(docs))
+    assert {r.doc_id for r in kept.collect()} == {0, 1}
+
+
+def test_long_texts_are_learned_from(spark):
+    books = [("the cat and the dog\n" * 2000, "en"), ("der Hund und die Katze\n" * 2000, "de")]
+    docs = spark.createDataFrame(books, "text string, lang string")
+    model = language.learn_languages(docs)
+    assert model.predict(["the dog and the cat", "die Katze und der Hund"])[0] == ["en", "de"]
+    passages = language.sample_labelled(docs, per_language=300, longest=20_000)
+    assert passages["text"].str.len().sum() == sum(len(text) for text, _ in books)
+
+
 def test_toxicity_of_held_out_texts(spark):
     draw = random.Random(5)
     word = lambda: "".join(draw.choice("aeiourstln") for _ in range(draw.randrange(2, 9)))
