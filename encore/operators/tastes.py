@@ -19,9 +19,6 @@ SONG = ["artist_name", "track_name"]
 TASTE_SLOTS = 256
 TASTE_GROUPS = 16
 
-# Songs of a group's chart.  A listener who knows nearly all of them gets fewer recommendations.
-CHART_SONGS = 500
-
 
 def taste_vectors(known: DataFrame, slots: int = TASTE_SLOTS) -> DataFrame:
     """``user_id, taste`` from the distinct songs that each listener knows (``user_id, artist_name, track_name``)."""
@@ -33,8 +30,21 @@ def taste_vectors(known: DataFrame, slots: int = TASTE_SLOTS) -> DataFrame:
     return filled.groupBy("user_id").agg(by_slot.alias("by_slot")).select("user_id", array_to_vector(taste).alias("taste"))
 
 
+def songs_from_elsewhere(fans: DataFrame, n: int, groups: int) -> DataFrame:
+    """For every taste group, the ``n`` songs with most listeners that nobody in the group has played."""
+    best = Window.partitionBy("taste_group").orderBy(F.col("elsewhere").desc(), "song")
+    everyone = fans.groupBy("song").agg(F.sum("fans").alias("elsewhere"), F.collect_set("taste_group").alias("played_in"))
+    others = F.array_except(F.sequence(F.lit(0), F.lit(groups - 1)), "played_in")
+    return (
+        everyone.select("song", "elsewhere", F.explode(others).alias("taste_group"))
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= n)
+        .select("taste_group", "song", F.lit(0).cast("long").alias("fans"), "elsewhere")
+    )
+
+
 def recommend_songs(
-    plays: DataFrame, n: int = 10, groups: int = TASTE_GROUPS, chart_songs: int = CHART_SONGS, seed: int = 0
+    plays: DataFrame, n: int = 10, groups: int = TASTE_GROUPS, seed: int = 0, fill: bool = False
 ) -> DataFrame:
     """For every listener, up to ``n`` songs they have not played, best first.
 
@@ -43,6 +53,10 @@ def recommend_songs(
     plays count once, so an account that replays a short list has no more say
     than others.  Plays without a listener or a title are left out.  ``groups`` is
     at least 2.
+
+    A listener who has played nearly all songs of the group gets fewer than ``n``,
+    unless ``fill`` is set: then the best-known songs of all other listeners
+    follow, with 0 as ``known_by``.
     """
     known = plays.where("user_id <> '' AND track_name <> ''").select("user_id", *SONG).distinct()
     tastes = taste_vectors(known)
@@ -51,21 +65,30 @@ def recommend_songs(
     model = KMeans(k=groups, seed=seed, featuresCol="taste", predictionCol="taste_group", distanceMeasure="cosine").fit(tastes)
     members = model.transform(tastes).select("user_id", "taste_group")
     sizes = members.groupBy("taste_group").agg(F.count(F.lit(1)).alias("listeners"))
-    place = Window.partitionBy("taste_group").orderBy(F.col("fans").desc(), *SONG)
-    chart = (
-        known.join(members, "user_id")
-        .groupBy("taste_group", *SONG)
-        .agg(F.count(F.lit(1)).alias("fans"))
-        .withColumn("place", F.row_number().over(place))
-        .where(F.col("place") <= chart_songs)
-        .join(sizes, "taste_group")
-        .select("taste_group", "place", *SONG, (F.col("fans") / F.col("listeners")).alias("known_by"))
+    mine = known.join(members, "user_id").select("user_id", "taste_group", F.struct(*SONG).alias("song"))
+    fans = mine.groupBy("taste_group", "song").agg(F.count(F.lit(1)).alias("fans"))
+    ranked = fans.withColumn("elsewhere", F.lit(0).cast("long"))
+    if fill:
+        ranked = ranked.unionByName(songs_from_elsewhere(fans, n, groups))
+    order = Window.partitionBy("taste_group").orderBy(F.col("fans").desc(), F.col("elsewhere").desc(), "song")
+    chart = ranked.withColumn("place", F.row_number().over(order))
+    # Between the places of the songs that a listener knows lie those to recommend; place 0 stands before the first.
+    places = (
+        mine.join(chart, ["taste_group", "song"])
+        .select("user_id", "taste_group", "place")
+        .unionByName(members.withColumn("place", F.lit(0)))
+    )
+    by_place = Window.partitionBy("user_id").orderBy("place")
+    new = (
+        places.withColumn("above", F.col("place") - F.row_number().over(by_place) + 1)
+        .withColumn("last", F.least(F.col("place") + n - F.col("above"), F.lead("place").over(by_place) - 1))
+        .where((F.col("above") < n) & (F.col("last") > F.col("place")))
+        .withColumn("first", F.col("place") + 1)
+        .select("user_id", "taste_group", "above", "first", F.explode(F.sequence("first", "last")).alias("place"))
+        .withColumn("position", F.col("above") + F.col("place") - F.col("first") + 1)
     )
-    best = Window.partitionBy("user_id").orderBy("place")
     return (
-        members.join(chart, "taste_group")
-        .join(known, ["user_id", *SONG], "left_anti")
-        .withColumn("position", F.row_number().over(best))
-        .where(F.col("position") <= n)
-        .select("user_id", "position", *SONG, "known_by")
+        new.join(chart, ["taste_group", "place"])
+        .join(sizes, "taste_group")
+        .select("user_id", "position", "song.*", (F.col("fans") / F.col("listeners")).alias("known_by"))
     )

@@ -57,8 +57,8 @@ def top_songs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def song_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """For every listener, 10 songs they have not played that listeners with similar taste play."""
-    return tastes.recommend_songs(_plays(spark, folder), 10)
+    """For every listener, 10 songs they have not played: those that listeners with similar taste play come first."""
+    return tastes.recommend_songs(_plays(spark, folder), 10, fill=True)
 
 
 def song_listener_counts(spark: SparkSession, folder: str) -> DataFrame:
