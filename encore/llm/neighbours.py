@@ -7,9 +7,9 @@ longest prefix that any tree can match and shortens the prefix in all trees
 together until enough candidates are found; those are compared exactly.
 
 Vectors are dealt out evenly to blocks, each with a forest of its own, so many
-equal or similar vectors don't meet in one task, and the share of neighbours
-found doesn't depend on the size of the table.  Queries visit every block and the
-best of all blocks are kept.
+equal or similar vectors don't meet in one task.  Small blocks are searched in
+full; the share of neighbours found is smallest in full blocks, however many there
+are.  Queries visit every block and the best of all blocks are kept.
 """
 
 from __future__ import annotations
