@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from encore.llm.tables import keep_table
 
 
+#: Nodes that may have more than their share of all edges, at most.
+BUSY_NODES = 1000
+
+
+def _with_lowest(edges: DataFrame, busy: int) -> DataFrame:
+    """``a, b, low`` for every edge, ``low`` being the smallest ``b`` of ``a``.
+
+    Nodes with more than ``busy`` edges get theirs where the edges are read, so no task has all edges of such a node.
+    """
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("met"))
+    few = F.broadcast(lowest.where(F.col("met") > busy).select("a", "low"))
+    usual = edges.join(few.select("a"), "a", "left_anti").join(lowest.where(F.col("met") <= busy).select("a", "low"), "a")
+    return edges.join(few, "a").unionByName(usual)
+
+
 def connected_components(edges: DataFrame, job: str) -> DataFrame:
     """``id, root`` for every node of ``edges`` (``a, b``, longs), the root being its smallest node.
 
@@ -17,16 +32,15 @@ def connected_components(edges: DataFrame, job: str) -> DataFrame:
     are written, so its work is never repeated.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
+    edges, before = keep_table(edges, job), None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = keep_table(smaller.union(lowest.select("a", "low")).distinct(), job)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             roots = edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
             return roots.unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct())
-        before = state
+        before, busy = state, max(1000, 2 * state[0] // BUSY_NODES)
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = _with_lowest(both, busy).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+        smaller = _with_lowest(larger, busy).select(F.greatest("b", "low").alias("a"), F.least("a", "low").alias("b"))
+        own = larger.groupBy("a").agg(F.min("b").alias("b"))
+        edges = keep_table(smaller.where("a <> b").unionByName(own).distinct(), job)

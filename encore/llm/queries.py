@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import archives, centroids, exact_copies, language, mixing, near_copies, neighbours, packing, tokens, toxicity
+from encore.llm import archives, centroids, exact_copies, language, minhash_copies, mixing, near_copies, neighbours, packing, tokens, toxicity
 from encore.llm.tables import read_corpus_table
 
 
@@ -91,3 +91,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight clusters of all vectors, with each one's inertia and a digest of its centroid."""
     found = centroids.cluster_vectors(read_corpus_table(spark, folder, "embeddings"))
     return found.withColumn("centroid_sha256", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)).drop("centroid")
+
+
+def minhash_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree by 85 percent or more, proposed by small sketches."""
+    return minhash_copies.minhash_copy_groups(read_corpus_table(spark, folder, "documents"), size=5, percent=85)
