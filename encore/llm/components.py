@@ -12,35 +12,40 @@ from encore.llm.tables import keep_table
 BUSY_NODES = 1000
 
 
-def _with_lowest(edges: DataFrame, busy: int) -> DataFrame:
+def _with_lowest(edges: DataFrame, busy: list[int]) -> DataFrame:
     """``a, b, low`` for every edge, ``low`` being the smallest ``b`` of ``a``.
 
-    Nodes with more than ``busy`` edges get theirs where the edges are read, so no task has all edges of such a node.
+    ``busy`` nodes get theirs where the edges are read, so no task has all edges of such a node.
     """
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("met"))
-    few = F.broadcast(lowest.where(F.col("met") > busy).select("a", "low"))
-    usual = edges.join(few.select("a"), "a", "left_anti").join(lowest.where(F.col("met") <= busy).select("a", "low"), "a")
-    return edges.join(few, "a").unionByName(usual)
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    if not busy:
+        return edges.join(lowest, "a")
+    few = F.col("a").isin(busy)
+    usual = edges.where(~few).join(lowest.where(~few), "a")
+    return usual.unionByName(edges.where(few).join(F.broadcast(lowest.where(few)), "a"))
 
 
 def connected_components(edges: DataFrame, job: str) -> DataFrame:
     """``id, root`` for every node of ``edges`` (``a, b``, longs), the root being its smallest node.
 
-    Alternates two steps until nothing changes: every node links its larger
-    neighbours to its smallest one, then itself and its smaller neighbours.  Each
-    step keeps components as they are and shortens paths; every round's edges
+    Alternates two steps until every edge leads to a root: every node links its
+    larger neighbours to its smallest one, then itself and its smaller neighbours.
+    Each step keeps components as they are and shortens paths; every round's edges
     are written, so its work is never repeated.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = keep_table(edges, job), None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        edges = keep_table(edges, job)
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nodes = both.groupBy("a").agg(F.count("*").alias("met"), F.min("b").alias("least"))
+        # A root has no smaller neighbour, any other node has only one neighbour: its root.
+        settled = (F.col("least") > F.col("a")) | (F.col("met") == 1)
+        total = F.lit(2 * edges.count())
+        limit = F.greatest(F.lit(1000), total / BUSY_NODES)
+        state = nodes.agg(F.bool_and(settled), F.collect_list(F.when(F.col("met") > limit, F.col("a")))).first()
+        if state[0] is not False:
             roots = edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
             return roots.unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct())
-        before, busy = state, max(1000, 2 * state[0] // BUSY_NODES)
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = _with_lowest(both, busy).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
-        smaller = _with_lowest(larger, busy).select(F.greatest("b", "low").alias("a"), F.least("a", "low").alias("b"))
-        own = larger.groupBy("a").agg(F.min("b").alias("b"))
-        edges = keep_table(smaller.where("a <> b").unionByName(own).distinct(), job)
+        larger = _with_lowest(both, state[1]).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+        linked = F.explode(F.array("a", "b")).alias("a")
+        edges = _with_lowest(larger, state[1]).select(linked, F.col("low").alias("b")).where("a <> b").distinct()

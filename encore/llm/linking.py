@@ -35,32 +35,37 @@ def smallest_linked(links: np.ndarray) -> np.ndarray:
 
 
 def _block_links(members: DataFrame, linker: Linker) -> DataFrame:
-    """Edges ``a, b`` that connect the rows of every block; ``members`` has ``block, id, content``."""
+    """Edges ``a, b`` that connect the rows of every block, by their labels.
+
+    ``members`` has ``block, id, label, content``.
+    """
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, ids, contents, size = [], [], [], 0
+        blocks, ids, labels, contents, size = [], [], [], [], 0
 
         def settled() -> pa.RecordBatch:
-            roots, known = linker(contents, np.unique(blocks, return_inverse=True)[1]), np.array(ids)
-            joined = roots != np.arange(len(ids))
+            roots, known = linker(contents, np.unique(blocks, return_inverse=True)[1]), np.array(labels)
+            joined = known != known[roots]
             return pa.record_batch([known[joined], known[roots][joined]], names=["a", "b"])
 
         for batch in batches:
-            for block, row, content in zip(batch["block"].to_pylist(), batch["id"].to_pylist(), batch["content"], strict=True):
+            keys = (batch[name].to_pylist() for name in ("block", "id", "label"))
+            for block, row, label, content in zip(*keys, batch["content"], strict=True):
                 if ids and (block, row) == (blocks[-1], ids[-1]):
                     continue
                 if ids and block != blocks[-1] and (len(ids) >= TOGETHER or size >= BLOCK_BYTES):
                     yield settled()
-                    blocks, ids, contents, size = [], [], [], 0
+                    blocks, ids, labels, contents, size = [], [], [], [], 0
                 blocks.append(block)
                 ids.append(row)
+                labels.append(label)
                 contents.append(memoryview(content.as_buffer()))
                 size += len(contents[-1])
         if ids:
             yield settled()
 
     return (
-        members.select("block", "id", "content")
+        members.select("block", "id", "label", "content")
         .repartition("block")
         .sortWithinPartitions("block", "id")
         .mapInArrow(linked, "a long, b long")
@@ -93,27 +98,33 @@ def connect_groups(members: DataFrame, linker: Linker, job: str) -> DataFrame:
     between two components is found while those inside one are not looked for.
     """
     large = keep_table(members.groupBy("group").agg(_parts().alias("parts")).where("parts > 1"), job)
-    if large.isEmpty():
-        edges = _block_links(members.select(F.col("group").alias("block"), "id", "content"), linker)
-        return keep_table(connected_components(keep_table(edges, job), job), job)
-
-    # Few groups are large: each holds a thousand rows or many bytes.
-    dealt = members.join(large, "group", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    chosen = Window.partitionBy("group").orderBy(F.xxhash64("id"), "id")
-    pivots = members.select("group", "id").join(large, "group").withColumn("rank", F.row_number().over(chosen))
-    pivots = pivots.where(F.col("rank") <= PIVOTS).select("group", "id", _each("parts").alias("part"))
-    met = dealt.select("group", "id", "content", _share("parts").alias("part")).unionByName(members.join(pivots, ["group", "id"]))
-    edges = keep_table(_block_links(met.withColumn("block", F.xxhash64("group", "part")), linker), job)
-    found = keep_table(connected_components(edges, job), job)
-
-    placed = members.join(large, "group").join(found, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    sizes = placed.groupBy("group", "root").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("group").agg(F.max_by("root", F.struct("size", "root")).alias("main"))
-    rest = placed.join(main, "group").where("root <> main").select("group", "id", "parts", "content")
+    split = not large.isEmpty()
+    met = members.select(F.col("group").alias("block"), "id", "content")
+    if split:  # few groups are: each holds a thousand rows or many bytes
+        chosen = Window.partitionBy("group").orderBy(F.xxhash64("id"), "id")
+        pivots = members.select("group", "id").join(large, "group").withColumn("rank", F.row_number().over(chosen))
+        pivots = pivots.where(F.col("rank") <= PIVOTS).select("group", "id", _each("parts").alias("part"))
+        dealt = members.join(large, "group", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+        met = dealt.select("group", "id", "content", _share("parts").alias("part")).unionByName(members.join(pivots, ["group", "id"]))
+        met = met.withColumn("block", F.xxhash64("group", "part"))
+    found = keep_table(connected_components(_block_links(met.withColumn("label", F.col("id")), linker), job), job)
+    if not split:
+        return found
+
+    placed = members.join(large, "group").join(found.withColumnRenamed("root", "label"), "id", "left")
+    placed = placed.withColumn("label", F.coalesce("label", "id"))
+    sizes = placed.groupBy("group", "label").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("group").agg(F.max_by("label", F.struct("size", "label")).alias("main"))
+    rest = placed.join(main, "group").where("label <> main").drop("main")
     pieces = rest.groupBy("group").agg(_parts().alias("pieces"))
-    rest, all_rows = rest.join(pieces, "group"), placed.join(pieces, "group")
-    met = rest.select("group", "id", "content", _share("pieces").alias("piece"), _each("parts").alias("part")).unionByName(
-        all_rows.select("group", "id", "content", _each("pieces").alias("piece"), _share("parts").alias("part"))
+    asked = rest.join(pieces, "group").withColumn("piece", _share("pieces")).withColumn("part", _each("parts"))
+    asked = asked.unionByName(placed.join(pieces, "group").withColumn("piece", _each("pieces")).withColumn("part", _share("parts")))
+    more = _block_links(asked.withColumn("block", F.xxhash64("group", "part", "piece")), linker)
+    merged = keep_table(connected_components(more, job), job)
+    rows = found.unionByName(merged.select("id", F.col("id").alias("root"))).distinct()
+    return keep_table(
+        rows.join(merged.select(F.col("id").alias("root"), F.col("root").alias("top")), "root", "left").select(
+            "id", F.coalesce("top", "root").alias("root")
+        ),
+        job,
     )
-    more = _block_links(met.withColumn("block", F.xxhash64("group", "part", "piece")), linker)
-    return keep_table(connected_components(keep_table(edges.unionByName(more), job), job), job)
