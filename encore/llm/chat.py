@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 from math import ceil
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +36,19 @@ FORMATTED = (
     "conv_id long, turn long, formatted string, loss_start long, loss_end long, "
     "attachments array<struct<type: string, uri: string, position: long, tokens: long>>"
 )
+FORMATTED_ROWS = pa.schema(
+    [
+        ("conv_id", pa.int64()),
+        ("turn", pa.int64()),
+        ("formatted", pa.string()),
+        ("loss_start", pa.int64()),
+        ("loss_end", pa.int64()),
+        (
+            "attachments",
+            pa.list_(pa.struct([("type", pa.string()), ("uri", pa.string()), ("position", pa.int64()), ("tokens", pa.int64())])),
+        ),
+    ]
+)
 
 
 def escape(text: str) -> str:
@@ -100,12 +113,12 @@ def format_turns(turns: DataFrame, trained_roles: tuple[str, ...] = ("assistant"
     A null role is an empty one.  Turns are formatted where they are read.
     """
 
-    def formatted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for conv_id, turn, role, parts in batch.itertuples(index=False):
+            for conv_id, turn, role, parts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 visitor = ContentVisitor()
-                for part in parts if parts is not None else []:
+                for part in parts or []:
                     visitor.visit(part)
                 role = role or ""
                 head, body = f"{TURN}{escape(role)}{TEXT}", visitor.finish()
@@ -113,10 +126,10 @@ def format_turns(turns: DataFrame, trained_roles: tuple[str, ...] = ("assistant"
                     attachment["position"] += len(head)
                 mask = (len(head), len(head) + len(body)) if role in trained_roles else (None, None)
                 rows.append((conv_id, turn, f"{head}{body}{END}", *mask, visitor.attachments))
-            done = pd.DataFrame(rows, columns=["conv_id", "turn", "formatted", "loss_start", "loss_end", "attachments"])
-            yield done.astype({"conv_id": "Int64", "turn": "Int64", "loss_start": "Int64", "loss_end": "Int64"})
+            if rows:
+                yield pa.record_batch(list(zip(*rows, strict=True)), schema=FORMATTED_ROWS)
 
-    return turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "parts").mapInPandas(
+    return turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "parts").mapInArrow(
         formatted, FORMATTED
     )
 
@@ -166,28 +179,37 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     ``turn``, nulls first, equal ones by their text.  A task reads conversations
     as a stream, so a very long one takes time but no memory.
     """
-    columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    digests = pa.schema(
+        [
+            ("conv_id", pa.int64()),
+            ("n_turns", pa.int64()),
+            ("turns_sha256", pa.string()),
+            ("loss_chars", pa.int64()),
+            ("loss_sha256", pa.string()),
+            ("formatted_chars", pa.int64()),
+        ]
+    )
 
-    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
         for batch in batches:
             rows = []
-            for conv_id, text, start, end in batch.itertuples(index=False):
-                conv_id = None if pd.isna(conv_id) else int(conv_id)
+            for conv_id, text, start, end in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if current is None or current.conv_id != conv_id:
                     if current:
                         rows.append(current.row())
                     current = _Summary(conv_id)
-                current.add(text, None if pd.isna(start) else slice(int(start), int(end)))
-            yield pd.DataFrame(rows, columns=columns).astype({"conv_id": "Int64"})
+                current.add(text, None if start is None else slice(start, end))
+            if rows:
+                yield pa.record_batch(list(zip(*rows, strict=True)), schema=digests)
         if current:
-            yield pd.DataFrame([current.row()], columns=columns).astype({"conv_id": "Int64"})
+            yield pa.record_batch(list(zip(*[current.row()], strict=True)), schema=digests)
 
     return (
         formatted.repartition("conv_id")
         .sortWithinPartitions("conv_id", "turn", "formatted")
-        .select("conv_id", "formatted", F.col("loss_start").cast("double"), F.col("loss_end").cast("double"))
-        .mapInPandas(
+        .select("conv_id", "formatted", "loss_start", "loss_end")
+        .mapInArrow(
             summed,
             "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
         )

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from encore.llm.tables import keep_table
 
-#: Counters of the frequency summary.  Every digest that makes up more than one in
-#: ``COUNTERS + 1`` rows is found; as many rows at most are ever broadcast.
+#: Counters of the frequency summary.  After summaries are merged, every digest that makes up
+#: more than two in ``COUNTERS + 1`` rows is still found; as many rows at most are ever broadcast.
 COUNTERS = 2000
 
 

@@ -66,7 +66,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, lim
     No target exceeds ``limit`` times its source's size; what is above goes to the
     other sources by weight.  With sources ordered by how early they reach their
     limit, those before a source are full when its turn comes, so running sums
-    give the share of a unit of weight among the rest.
+    give the share of a unit of weight among the rest.  One task orders the sources,
+    one row each.
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     by_limit = Window.orderBy(F.col("most") / F.col("weight"), F.col("source").asc_nulls_last())
@@ -83,8 +84,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, lim
         .withColumn("left", F.col("total") - F.coalesce(F.sum("most").over(before), F.lit(0.0)))
         .withColumn("level", F.col("left") / F.sum("weight").over(onwards))
         .withColumn("full", F.col("most") <= F.col("level") * F.col("weight"))
-        # The first source that isn't full has the level of all that follow.
-        .withColumn("level", F.min(F.when(~F.col("full"), F.struct(F.col("most") / F.col("weight"), "level"))).over(everything)["level"])
+        # The first source that isn't full has the level of all that follow: no later one computes a larger one.
+        .withColumn("level", F.max(F.when(~F.col("full"), F.col("level"))).over(everything))
         .select(
             "source",
             "source_size",

@@ -225,6 +225,11 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     document without words, or with a null text, is linked with nothing.  A null
     ``doc_id`` is larger than any other.
     """
+    return _grouped(docs, size, percent).drop("text_key")
+
+
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``near_copy_groups`` with the ``text_key`` of every row."""
     if percent < 80:
         raise ValueError("columns are chosen for similarities of 80 percent or more")
     sets = keep_table(_sets(docs, size), "near-copies")
@@ -244,15 +249,16 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     named = members.groupBy("root").agg(F.min("first").alias("lowest"))
     groups = members.join(named, "root").select(*keys, F.col("lowest.doc_id").alias("component_id"))
     return sets.join(groups, keys, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_key", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document of each group of near duplicates, the smallest ``doc_id``.
 
-    Rows with a null ``doc_id`` stay.
+    Rows with a null ``doc_id`` stay.  Of rows that share a ``doc_id`` only those with the text of a near copy go.
     """
-    groups = near_copy_groups(docs, size, percent)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, docs["doc_id"].cast("long") == F.col("_dropped_id"), "left_anti")
+    copies = _grouped(docs, size, percent).where("doc_id <> component_id")
+    dropped = copies.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    same = (docs["doc_id"].cast("long") == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))
+    return docs.join(dropped, same, "left_anti")

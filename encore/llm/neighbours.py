@@ -7,9 +7,8 @@ longest prefix that any tree can match and shortens the prefix in all trees
 together until enough candidates are found; those are compared exactly.
 
 Vectors are dealt out evenly to blocks, each with a forest of its own, so many
-equal or similar vectors don't meet in one task.  Small blocks are searched in
-full; the share of neighbours found is smallest in full blocks, however many there
-are.  Queries visit every block and the best of all blocks are kept.
+equal or similar vectors don't meet in one task.  Queries visit every block, are
+compared with the same share of each, and the best of all blocks are kept.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ from encore.llm.tables import keep_table
 
 #: Vectors of a block, trees of its forest and bits of a string.
 BLOCK_ROWS, TREES, BITS = 16_384, 64, 32
-#: Different vectors of a block that a search compares at least.
-CANDIDATES = 8_192
+#: Share of a block's vectors that a search compares at least.
+CANDIDATES = 0.6
 
 
 class PrefixForest:
@@ -92,7 +91,7 @@ def nearest_neighbours(
     k: int = 20,
     block_rows: int = BLOCK_ROWS,
     trees: int = TREES,
-    least_candidates: int = CANDIDATES,
+    candidates: float = CANDIDATES,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for every query, by largest inner product.
 
@@ -102,9 +101,10 @@ def nearest_neighbours(
     are fewer than ``k``.  Vectors must have one length; those that
     ``usable_vectors`` drops take no part.  Empty tables give an empty result.
 
-    Vectors without any structure need about half of a block as candidates to
-    find nine tenths of their neighbours; where vectors form clusters,
-    ``least_candidates`` can be much smaller.
+    ``candidates`` is the share of all vectors that each query is compared with at
+    least.  Vectors without any structure need more than half of them to find nine
+    tenths of their neighbours; where vectors form clusters, it can be much
+    smaller.  With 1 every vector is compared and the result is exact.
     """
     points = keep_table(usable_vectors(vectors), "neighbours")
     blocks = max(1, ceil(points.count() / block_rows))
@@ -137,10 +137,11 @@ def nearest_neighbours(
                         yield search(known, forest, ids[at : at + 64], rows[at : at + 64])
 
     def search(known: np.ndarray, forest: PrefixForest, ids: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-        found = []
-        for query, row, near in zip(ids, rows, forest.candidates(rows, least_candidates), strict=True):
+        found, least = [], max(k + 1, ceil(candidates * len(known)))
+        for query, row, near in zip(ids, rows, forest.candidates(rows, least), strict=True):
             near = near[known[near] != query]
-            scores = forest.vectors[near] @ row
+            # A matrix product may score equal vectors differently in the last digit; this doesn't.
+            scores = np.einsum("ij,j->i", forest.vectors[near], row)
             best = np.lexsort((known[near], -scores))[:k] if len(near) <= 4 * k else top(known[near], scores)
             found.append((np.full(len(best), query), known[near][best], scores[best]))
         return pa.record_batch([np.concatenate(c) for c in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])

@@ -17,6 +17,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers: the first ones it meets, so all frequent ones.
 REMEMBERED_WORDS = 400_000
@@ -71,13 +72,18 @@ class ByteLevelEncoder:
             raise ValueError(f"the ids of {vocabulary} don't follow the order of its merges")
         ranks = {bytes(map(alphabet.get, token)): i for token, i in ids.items() if token not in special}
         self._library = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._vocabulary = vocabulary
         #: Whether an id begins with a space, and so a word of a text.
         self._begins = np.zeros(self._library.n_vocab, dtype=bool)
         self._begins[[i for token, i in ranks.items() if token[:1] == b" "]] = True
         self._words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._library.encode(text, allowed_special="all"), dtype="<u4")
+        try:
+            ids = self._library.encode(text, allowed_special="all")
+        except ValueError:  # the word pattern gives up on very long runs of white space
+            ids = Tokenizer.from_file(self._vocabulary).encode(text, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4")
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of words that each follow a space, encoded as one text."""

@@ -88,12 +88,41 @@ def test_near_copies_of_repeated_rows_and_empty_tables(spark):
     assert exact_copies.exact_copies(_docs(spark, [])).count() == 0
 
 
+def test_a_unique_text_stays_beside_a_near_copy_with_its_id(spark):
+    rows = [(1, _text(0, 100), None), (2, _text(1, 100), None), (2, _text(500, 100), None), (2, _text(1, 100), None)]
+    left = near_copies.drop_near_copies(_docs(spark, rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(1, rows[0][1]), (2, rows[2][1])]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).union(spark.sql("SELECT 100L, 101L"))
     found = {r.id: r.root for r in connected_components(edges, "test").collect()}
     assert found == {**dict.fromkeys(range(60), 0), 100: 100, 101: 100}
 
 
+def _plain_targets(sizes: list[int], weights: list[int], share: float, limit: float) -> list[float]:
+    """Shares what is left among the sources below their limit until none exceeds it."""
+    left, below, targets = share * sum(sizes), set(range(len(sizes))), [0.0] * len(sizes)
+    while below:
+        unit = left / sum(weights[i] for i in below)
+        full = {i for i in below if limit * sizes[i] <= unit * weights[i]}
+        for i in full or below:
+            targets[i] = limit * sizes[i] if full else unit * weights[i]
+        left -= sum(targets[i] for i in full)
+        below = below - full if full else set()
+    return targets
+
+
+def test_every_source_gets_its_target(spark):
+    draw = np.random.default_rng(9)
+    cases = [[100, 40, 20, 100], [0, 0], [7]] + [draw.choice([0, 10, 20, 40, 50, 100, 100], size=1 + i % 6).tolist() for i in range(12)]
+    for sizes in cases:
+        frame = spark.createDataFrame([(f"s{i}", size, 1) for i, size in enumerate(sizes)], "source string, words long, rows long")
+        found = {r.source: r.target for r in mixing.source_targets(frame, (5, 2, 1), 1.5, 2.0).collect()}
+        expected = _plain_targets(sizes, [(5, 2, 1)[i % 3] for i in range(len(sizes))], 1.5, 2.0)
+        assert [found[f"s{i}"] for i in range(len(sizes))] == pytest.approx(expected)
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, _text(0, 1 + i * 37 % 50), "abcd"[i % 4] if i % 9 else None) for i in range(700)]
     rows += [(1000, _text(0, 3), "tiny"), (1001, None, "empty"), (7, rows[7][1], rows[7][2])]
@@ -132,17 +161,22 @@ def test_archives_give_back_every_page(spark, scratch, monkeypatch):
 
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(2)
-    rows = [(i, draw.normal(size=8).tolist()) for i in range(300)]
-    rows += [(500 + i, rows[3][1]) for i in range(30)] + [(3, rows[3][1])]
-    odd = [(900, None), (901, [0.0] * 8), (902, [None] * 8), (903, [float("nan")] * 8), (904, [float("inf")] * 8)]
+    rows = [(i, draw.normal(size=64).tolist()) for i in range(300)]
+    rows += [(500 + i, rows[3][1]) for i in range(300)] + [(3, rows[3][1])]  # many ties
+    odd = [(900, None), (901, [0.0] * 64), (902, [None] * 64), (903, [float("nan")] * 64), (904, [float("inf")] * 64)]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    found = neighbours.nearest_neighbours(frame, frame.where("vec_id % 20 = 0"), k=5, block_rows=100).collect()
+    asked = frame.where("vec_id % 20 = 0")
+    found = neighbours.nearest_neighbours(frame, asked, k=5, block_rows=100, candidates=1).collect()
     vectors = dict(rows)
     for query in (i for i in vectors if i % 20 == 0):
-        scores = sorted((-float(np.dot(vectors[query], v)), i) for i, v in vectors.items() if i != query)[:5]
+        scores = {i: float(np.einsum("ij,j->i", np.array([v]), vectors[query])[0]) for i, v in vectors.items() if i != query}
+        nearest = sorted(scores, key=lambda i: (-scores[i], i))[:5]
         mine = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
-        assert np.allclose([-s for s, _ in scores], [s for _, _, s in mine])
+        assert [i for _, i, _ in mine] == nearest
+        assert np.allclose([scores[i] for i in nearest], [score for _, _, score in mine])
     assert {r.query_id for r in found} == {i for i in vectors if i % 20 == 0}
+    some = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(frame, asked, k=5, block_rows=300).collect()}
+    assert len(some & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(found)
     assert neighbours.nearest_neighbours(frame.limit(0), frame.limit(0)).count() == 0
 
 

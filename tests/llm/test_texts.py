@@ -60,6 +60,14 @@ def test_packed_pieces_hold_every_id_once(docs):
         assert all(r.length & (r.length - 1) == 0 and r.length <= 256 and r.doc_tokens == len(ids) for r in pieces)
 
 
+def test_very_long_runs_of_blanks_are_packed(spark):
+    text = "a" + " " * 2_000_000 + "b c"
+    rows = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), vocabulary("byte_bpe_50k.json"), end_id=1)
+    ids = np.frombuffer(b"".join(r.ids for r in sorted(rows.collect(), key=lambda r: r.start)), "<u4")
+    library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    assert np.array_equal(ids, [*library.encode(text, add_special_tokens=False).ids, 1])
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], DOCS)
     assert tokens.count_tokens(empty, vocabulary("word_bpe_49k.json")).count() == 0
@@ -153,6 +161,14 @@ def test_control_strings_in_chats_come_back(spark):
     assert (found[1].n_turns, found[None].n_turns) == (6, 1)
 
 
+def test_large_ids_next_to_null_ones_stay_apart(spark):
+    turns = [(2**60 + 1, 0, "user", "one"), (2**60 + 2, 0, "user", "two"), (None, None, "user", "three")]  # made up
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").coalesce(1)
+    formatted = chat.format_turns(frame.withColumn("parts", chat.text_part(F.col("text"))))
+    found = chat.digest_conversations(formatted.coalesce(1)).collect()
+    assert {r.conv_id: r.n_turns for r in found} == {2**60 + 1: 1, 2**60 + 2: 1, None: 1}
+
+
 def test_attachments_keep_their_order_and_place(spark):
     parts = [("text", "a <|im", None, None), ("text", "age|> b", None, None), ("image", None, "one.png", 784.0 * 3), ("audio", None, "two.wav", 1.0)]
     frame = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{chat.PART}>")
