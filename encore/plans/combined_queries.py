@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.ingest import listens_plays, parse_play_lines
+from encore.operators.reconcile import DEFAULT_MAX_SKEW_MS
 from encore.operators.songs import song_play_counts
+from encore.plans import jobs
+from encore.plans.workspace import run_folder
 from encore.sources.tables import read_listens, read_play_feed, read_play_log
 from encore.streaming.feed import first_copies
 
-PLAY = ["user_id", "artist_name", "track_name"]
+PLAY = ["user_id", "played_at", "artist_name", "track_name", "is_valid"]
 
 
 def all_source_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """(listener, artist, title) of every play from the log, the feed and the listens."""
-    log = parse_play_lines(read_play_log(spark, folder)).select(*PLAY)
-    feed = parse_play_lines(first_copies(read_play_feed(spark, folder))).select(*PLAY)
-    typed = listens_plays(read_listens(spark, folder)).select(*PLAY)
+    """Every play from the log, the feed and the listens, with its ``source``."""
+    log = parse_play_lines(read_play_log(spark, folder)).select(*PLAY, F.lit("log").alias("source"))
+    feed = parse_play_lines(first_copies(read_play_feed(spark, folder))).select(*PLAY, F.lit("feed").alias("source"))
+    typed = listens_plays(read_listens(spark, folder)).select(*PLAY, F.lit("listens").alias("source"))
     return log.unionByName(feed).unionByName(typed)
 
 
@@ -37,3 +40,9 @@ def all_sources_distinct_songs(spark: SparkSession, folder: str) -> DataFrame:
 def all_sources_song_play_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Plays of every (artist, title) across all sources."""
     return song_play_counts(all_source_plays(spark, folder))
+
+
+def reconciled_plays(spark: SparkSession, folder: str, max_skew_ms: int = DEFAULT_MAX_SKEW_MS) -> DataFrame:
+    """Whole job: one play history in which a play that several sources report stands once."""
+    path = f"{run_folder(spark, 'reconciled_plays')}/plays"
+    return jobs.reconciled_plays_job(all_source_plays(spark, folder), path, max_skew_ms)

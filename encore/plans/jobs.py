@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.lines import format_play_time, render_playlist, tab_joined, utc_date
+from encore.operators.accounts import screen_accounts
+from encore.operators.audience import daily_listener_summaries
 from encore.operators.ingest import malformed_records, parse_play_lines, timed_plays
+from encore.operators.reconcile import DEFAULT_MAX_SKEW_MS, reconcile_plays
 from encore.operators.sessions import (
     DEFAULT_BUCKET_SECONDS,
     DEFAULT_MAX_GAP_MS,
@@ -149,6 +152,26 @@ def session_export_job(sessions_table: DataFrame, export_path: str) -> DataFrame
     return rows
 
 
+def reconciled_plays_job(plays: DataFrame, path: str, max_skew_ms: int = DEFAULT_MAX_SKEW_MS) -> DataFrame:
+    """Write the history of ``plays`` from all sources, each play once, to ``path``."""
+    return _save(reconcile_plays(plays, max_skew_ms), path)
+
+
+def screen_accounts_job(lines: DataFrame, folder: str) -> DataFrame:
+    """Screen all accounts of a log, and write those that are automated to ``flagged`` under ``folder``.
+
+    Other jobs can leave the flagged ones out with ``encore.operators.accounts.without_accounts``.
+    """
+    screened = _save(screen_accounts(parse_play_lines(lines)), f"{folder}/screened")
+    screened.where("is_automated").write.mode("overwrite").parquet(f"{folder}/flagged")
+    return screened
+
+
+def listener_summaries_job(lines: DataFrame, path: str) -> DataFrame:
+    """Write one small summary of the listeners per day of play, from which any period can be answered."""
+    return _save(daily_listener_summaries(parse_play_lines(lines)), path)
+
+
 def load_plays_job(lines: DataFrame, plays_path: str, quarantine_path: str) -> DataFrame:
     """Parse lines into a typed plays table partitioned by UTC play date.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import approx, audits, ingest, sessions, songs
+from encore.operators import approx, audience, audits, ingest, sessions, songs, spelling
 from encore.plans import incremental, jobs
 from encore.plans.workspace import run_folder
 from encore.sources.tables import read_play_log
@@ -122,6 +122,29 @@ def next_song_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.next_songs(ingest.timed_plays(_plays(spark, folder)), 10)
 
 
+def automated_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: screen all accounts for round-the-clock replay of a short song list."""
+    return jobs.screen_accounts_job(read_play_log(spark, folder), run_folder(spark, "automated_accounts"))
+
+
+def song_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs that look like misspellings of a more played song, with that song."""
+    valid = _plays(spark, folder).where(F.col("is_valid"))
+    return spelling.spelling_variants(songs.song_play_counts(valid))
+
+
+def concurrent_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """For every day, the most listeners with a session open at the same moment."""
+    plays = ingest.timed_plays(_plays(spark, folder))
+    return audience.peak_listeners(sessions.session_bounds(sessions.assign_sessions(plays)))
+
+
+def listeners_in_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated listeners of the last 1, 7 and 28 days before every date, from stored daily summaries."""
+    path = f"{run_folder(spark, 'listeners_in_period')}/summaries"
+    return audience.rolling_listeners(jobs.listener_summaries_job(read_play_log(spark, folder), path))
+
+
 def approx_distinct_songs_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct titles per listener (HyperLogLog++)."""
     return approx.approx_distinct(_plays(spark, folder), ["user_id"], "track_name", "est_distinct_songs")
