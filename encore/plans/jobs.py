@@ -197,23 +197,18 @@ def load_plays_job(lines: DataFrame, plays_path: str, quarantine_path: str) -> D
     return lines.sparkSession.read.parquet(plays_path)
 
 
-def read_text_log(spark: SparkSession, input_path: str) -> DataFrame:
-    """Raw lines of every export file under ``input_path``."""
-    return read_log_lines(spark, input_path)
-
-
 def distinct_songs_from_text(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
-    """Run :func:`distinct_songs_job` over plain-text export files."""
-    return distinct_songs_job(read_text_log(spark, input_path), JobPaths.under(output_folder))
+    """Run :func:`distinct_songs_job` over plain-text export files; malformed lines are reported without their numbers."""
+    return distinct_songs_job(read_log_lines(spark, input_path, numbered=False), JobPaths.under(output_folder))
 
 
 def popular_songs_from_text(spark: SparkSession, input_path: str, output_folder: str, n: int = DEFAULT_TOP_SONGS) -> DataFrame:
-    """Run :func:`popular_songs_job` over plain-text export files."""
-    return popular_songs_job(read_text_log(spark, input_path), JobPaths.under(output_folder), n)
+    """Run :func:`popular_songs_job` over plain-text export files; malformed lines are reported without their numbers."""
+    return popular_songs_job(read_log_lines(spark, input_path, numbered=False), JobPaths.under(output_folder), n)
 
 
 def longest_sessions_from_text(
     spark: SparkSession, input_path: str, output_folder: str, n: int = 10, max_gap_ms: int = DEFAULT_MAX_GAP_MS, **kwargs
 ) -> DataFrame:
     """Run :func:`longest_sessions_job` over plain-text export files."""
-    return longest_sessions_job(read_text_log(spark, input_path), JobPaths.under(output_folder), n, max_gap_ms, **kwargs)
+    return longest_sessions_job(read_log_lines(spark, input_path), JobPaths.under(output_folder), n, max_gap_ms, **kwargs)

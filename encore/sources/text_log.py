@@ -25,9 +25,12 @@ def _root_marker(root: str) -> str:
     return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
 
 
-def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_log_lines(spark: SparkSession, root: str, numbered: bool = True) -> DataFrame:
     """Read every text file under ``root`` as ``log_file, line_no, value``.
 
+    Numbering needs the lines of every split to be counted first, so the text is
+    read twice.  Jobs that don't need ``line_no`` read it once with ``numbered=False``.
+
     ``log_file`` is the file's path relative to ``root``; ``line_no`` is the
     1-based position of the line in its file.  No header, quoting or escaping
     is applied, and folder names such as ``dt=2024-01-01`` are kept as part of
@@ -36,17 +39,15 @@ def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     marker = re.escape(_root_marker(root))
     # Spark gives the path percent-encoded; a plus sign stands for itself in it.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    raw = (
-        spark.read.format("text")
-        .option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(
-            "value",
-            F.element_at(F.split(path, marker, 2), 2).alias("log_file"),
-            F.col("_metadata.file_block_start").alias("_split_start"),
-            F.monotonically_increasing_id().alias("_row_id"),
-        )
+    text = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(root)
+    log_file = F.element_at(F.split(path, marker, 2), 2).alias("log_file")
+    if not numbered:
+        return text.select(log_file, "value")
+    raw = text.select(
+        "value",
+        log_file,
+        F.col("_metadata.file_block_start").alias("_split_start"),
+        F.monotonically_increasing_id().alias("_row_id"),
     )
     # One row per file split: how many lines it holds and where its ids start.
     splits = raw.groupBy("log_file", "_split_start").agg(

@@ -83,6 +83,15 @@ def test_text_files_are_read_from_any_folder(spark, scratch, name):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_lines_without_numbers_are_read_once(spark, scratch):
+    lines = spark.createDataFrame([("a.tsv", 1, "x"), ("a.tsv", 2, "y\r"), ("b.tsv", 1, "x")], "log_file string, line_no bigint, value string")
+    write_log_files(lines, f"{scratch}/in")
+    read = read_log_lines(spark, f"{scratch}/in", numbered=False)
+    assert sorted(map(tuple, read.collect())) == [("a.tsv", "x"), ("a.tsv", "y\r"), ("b.tsv", "x")]
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and "Exchange" not in plan and "Join" not in plan
+
+
 def test_text_job_equals_table_job_and_counts_dropped_lines(spark, scratch, tiny_dir):
     write_log_files(read_play_log(spark, tiny_dir), f"{scratch}/in put")
     found = jobs.longest_sessions_from_text(spark, f"{scratch}/in put", f"{scratch}/out").collect()
