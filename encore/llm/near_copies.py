@@ -31,8 +31,8 @@ from encore.llm.tables import keep_table
 #: ones on average; fewer than 24 have a probability under 1e-11.  Sets of up to 64 shingles
 #: are looked at in full, and a quarter of them may differ.
 SKETCH, COMMON = 64, 24
-#: Rows of a block, columns multiplied at a time, and rows that all parts of a large block share.
-BLOCK_ROWS, BLOCK_COLUMNS, PIVOTS = 1000, 4096, 8
+#: Rows and bytes of a block, columns multiplied at a time, and rows that all parts of a large block share.
+BLOCK_ROWS, BLOCK_BYTES, BLOCK_COLUMNS, PIVOTS = 1000, 1 << 26, 4096, 8
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -62,8 +62,11 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _candidate_blocks(rows: DataFrame) -> DataFrame:
-    """``id, root``: rows that may be similar to another one, by the block where they meet."""
+def _shared_columns(rows: DataFrame) -> DataFrame:
+    """``id, gram, hub``: the rare columns that a row has in common with others, and the first row of each.
+
+    Two similar rows always share one of these columns.
+    """
     entries = rows.select("id", F.explode("sketch").alias("gram"))
     shared = entries.groupBy("gram").agg(F.count("*").alias("seen")).where("seen > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("seen", "gram")))
@@ -82,7 +85,7 @@ def _candidate_blocks(rows: DataFrame) -> DataFrame:
     )
     chosen = keep_table(chosen, "near-copies")
     hubs = chosen.groupBy("gram").agg(F.min("id").alias("hub"), F.count("*").alias("met")).where("met > 1")
-    return connected_components(chosen.join(hubs, "gram").select(F.col("id").alias("a"), F.col("hub").alias("b")), "near-copies")
+    return chosen.join(hubs, "gram").select("id", "gram", "hub")
 
 
 def linked_rows(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> np.ndarray:
@@ -176,18 +179,62 @@ def _spread(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """``id, root`` of all rows with a similar one; ``sets`` has ``id, root, grams``.
+def _parts(rows: Column, size: Column) -> Column:
+    """Parts of a block that keep to its limits."""
+    return F.ceil(F.greatest(rows / BLOCK_ROWS, size / BLOCK_BYTES)).cast("int")
+
+
+def _share(parts: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+
 
-    A block of more than ``BLOCK_ROWS`` rows is split into parts that share a few
-    pivots.  Similar rows of all parts are then mostly connected through these.
-    Rows outside the largest component of their block are compared with all
-    parts in a second pass, so every link between two components is found.
+def _meetings(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """``id, open, root, group, parts, pieces``: where each open row meets all rows that it may be similar to.
+
+    ``rows`` has ``id, root, size, open``.  The open rows of a block meet either
+    all its rows or those that share a column with them, whichever takes fewer
+    comparisons.  Columns that the same rows have count once.
+    """
+
+    def groups(members: DataFrame) -> DataFrame:
+        met = members.groupBy("root", "group").agg(
+            F.count("*").alias("rows"),
+            F.count_if("open").alias("asked"),
+            _parts(F.count("*"), F.sum("size")).alias("parts"),
+            _parts(F.count_if("open"), F.sum(F.when(F.col("open"), F.col("size")))).alias("pieces"),
+            F.bit_xor(F.xxhash64("id")).alias("same"),
+        )
+        return met.where("asked > 0").withColumn("pairs", F.col("asked") * F.col("rows"))
+
+    whole = rows.withColumn("group", F.col("root"))
+    split = rows.join(columns.select("id", F.col("gram").alias("group")), "id")
+    blocks = groups(whole)
+    shared = keep_table(groups(split).dropDuplicates(["root", "rows", "same"]), "near-copies")
+    fewer = shared.groupBy("root").agg(F.sum("pairs").alias("split_pairs")).join(blocks, "root").where("split_pairs < pairs")
+    fewer = keep_table(fewer.select("root"), "near-copies")
+    kept = ["root", "group", "parts", "pieces"]
+    found = [
+        whole.join(blocks.join(fewer, "root", "left_anti").select(*kept), ["root", "group"]),
+        split.join(shared.join(fewer, "root", "left_semi").select(*kept), ["root", "group"]),
+    ]
+    return found[0].unionByName(found[1]).select("id", "open", *kept)
+
+
+def _links(sets: DataFrame, columns: DataFrame, percent: int) -> DataFrame:
+    """``id, root`` of all rows with a similar one.
+
+    ``sets`` has ``id, root, grams``, and ``columns`` (``id, gram``) the columns through which rows of a block may meet.
+
+    A block beyond its limits is split into parts that share a few pivots.
+    Similar rows of all parts are then mostly connected through these.  Rows
+    outside the largest component of their block meet all others that they may be
+    similar to in a second pass, so every link between two components is found.
     """
-    large = sets.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts")).where("parts > 1")
+    size = F.octet_length("grams")
+    large = sets.groupBy("root").agg(_parts(F.count("*"), F.sum(size)).alias("parts")).where("parts > 1")
     large = keep_table(large, "near-copies")
     dealt = sets.join(large, "root", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("part", _share("parts"))
     first = Window.partitionBy("root").orderBy(F.xxhash64("id"), "id")
     pivots = (
         sets.select("id", "root").join(large, "root").withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= PIVOTS)
@@ -199,18 +246,16 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     if large.isEmpty():
         return linked
 
-    placed = dealt.where("parts > 1").join(linked.withColumnRenamed("root", "label"), "id", "left")
-    placed = placed.withColumn("label", F.coalesce("label", "id"))
-    main = placed.groupBy("root", "label").agg(F.count("*").alias("size")).groupBy("root").agg(F.max_by("label", "size").alias("main"))
-    rest = placed.join(main, "root").where("label <> main").select("id", "root", "parts", "grams")
-    pieces = rest.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("pieces"))
-    piece = F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int").alias("piece")
-    met = (
-        rest.join(pieces, "root")
-        .select("id", "root", "grams", piece, _spread("parts").alias("part"))
-        .unionByName(placed.join(pieces, "root").select("id", "root", "grams", _spread("pieces").alias("piece"), "part"))
-    )
-    more = _link(met.select("id", F.xxhash64("root", "part", "piece").alias("block"), "grams"), percent)
+    placed = dealt.where("parts > 1").select("id", "root", size.alias("size"))
+    placed = placed.join(linked.withColumnRenamed("root", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    placed = keep_table(placed, "near-copies")
+    main = placed.groupBy("root", "label").agg(F.count("*").alias("n")).groupBy("root").agg(F.max_by("label", "n").alias("main"))
+    rows = placed.join(main, "root").select("id", "root", "size", (F.col("label") != F.col("main")).alias("open"))
+    met = _meetings(keep_table(rows, "near-copies"), columns)
+    asked = met.where("open").withColumn("piece", _share("pieces")).withColumn("part", _spread("parts"))
+    others = met.withColumn("piece", _spread("pieces")).withColumn("part", _share("parts"))
+    block = F.xxhash64("root", "group", "part", "piece").alias("block")
+    more = _link(asked.unionByName(others).select("id", block).distinct().join(sets.select("id", "grams"), "id"), percent)
     edges = linked.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(more)
     return connected_components(keep_table(edges, "near-copies"), "near-copies")
 
@@ -242,9 +287,10 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
         .withColumn("id", F.monotonically_increasing_id()),
         "near-copies",
     )
-    blocks = _candidate_blocks(rows)
+    columns = keep_table(_shared_columns(rows), "near-copies")
+    blocks = connected_components(columns.select(F.col("id").alias("a"), F.col("hub").alias("b")), "near-copies")
     candidates = keep_table(_candidate_sets(docs, rows.select("id", "first").join(blocks, "id"), size), "near-copies")
-    labels = _links(candidates, percent)
+    labels = _links(candidates, columns, percent)
     members = rows.join(labels, "id", "left").select(*keys, "first", F.coalesce("root", "id").alias("root"))
     named = members.groupBy("root").agg(F.min("first").alias("lowest"))
     groups = members.join(named, "root").select(*keys, F.col("lowest.doc_id").alias("component_id"))

@@ -94,6 +94,26 @@ def test_a_unique_text_stays_beside_a_near_copy_with_its_id(spark):
     assert sorted((r.doc_id, r.text) for r in left) == [(1, rows[0][1]), (2, rows[2][1])]
 
 
+def test_unlike_texts_of_shared_passages(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_ROWS", 20)
+    random = np.random.default_rng(3)
+    passages = [[_text(1000 * p, 30) for p in random.choice(80, 4, replace=False)] for _ in range(150)]
+    rows = [(i, " ".join(chosen), None) for i, chosen in enumerate(passages)]
+    rows += [(200 + i, f"{text} end", None) for i, text, _ in rows[::10]]
+    expected = _brute_groups(rows)
+    found = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(_docs(spark, rows)).collect()}
+    assert found == {i: group for i, (_, group) in expected.items()}
+
+
+def test_open_rows_meet_only_those_with_a_shared_column(spark):
+    rows = spark.range(400).selectExpr("id", "0L AS root", "8 AS size", "true AS open")
+    columns = spark.range(400).selectExpr("id", "explode(array(id div 4, 1000 + id div 4, 5000 + id div 8)) AS gram")
+    met = near_copies._meetings(rows, columns).groupBy("group").count()
+    assert {r["count"]: r.n for r in met.groupBy("count").agg(F.count("*").alias("n")).collect()} == {4: 100, 8: 50}
+    common = near_copies._meetings(rows, columns.selectExpr("id", "explode(array(1L, 2L, id + 9)) AS gram"))
+    assert common.select("group").distinct().count() == 1
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).union(spark.sql("SELECT 100L, 101L"))
     found = {r.id: r.root for r in connected_components(edges, "test").collect()}
