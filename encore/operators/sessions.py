@@ -288,15 +288,16 @@ def sessions_per_user(tagged: DataFrame) -> DataFrame:
     )
 
 
-def next_songs(
-    plays: DataFrame, n: int = 10, max_gap_ms: int = DEFAULT_MAX_GAP_MS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+def song_steps(
+    plays: DataFrame, max_gap_ms: int = DEFAULT_MAX_GAP_MS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
-    """For every song, the ``n`` songs most often played directly after it in a session.
+    """How often one song is played directly after another in a session.
 
+    Returns ``artist_name, track_name, next_artist_name, next_track_name, times_next``.
     A song is an (artist, title) pair; plays at the same instant are ordered by
     title, then artist.  A song after itself and steps from or to a malformed
     play (``Unknown``, ``Unknown``) are not counted, but such plays still stand
-    between their neighbours.  Ties go to the smaller artist, then title.
+    between their neighbours.
     """
     song = F.struct("artist_name", "track_name")
     scanned = ordered_scan(
@@ -311,7 +312,7 @@ def next_songs(
     )
     malformed = F.struct(F.lit(UNKNOWN).alias("artist_name"), F.lit(UNKNOWN).alias("track_name"))
     before, after = F.col("_before.song"), F.col("_play.song")
-    steps = (
+    return (
         scanned.where(millis_between("played_at", "_before.played_at") <= F.lit(max_gap_ms))
         .where((before != after) & (before != malformed) & (after != malformed))
         .groupBy(
@@ -322,6 +323,16 @@ def next_songs(
         )
         .agg(F.count(F.lit(1)).alias("times_next"))
     )
+
+
+def next_songs(
+    plays: DataFrame, n: int = 10, max_gap_ms: int = DEFAULT_MAX_GAP_MS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """For every song, the ``n`` songs most often played directly after it in a session, as in :func:`song_steps`.
+
+    Ties go to the smaller artist, then title.
+    """
+    steps = song_steps(plays, max_gap_ms, bucket_seconds)
     place = Window.partitionBy("artist_name", "track_name").orderBy(
         F.col("times_next").desc(), "next_artist_name", "next_track_name"
     )

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import approx, audience, audits, ingest, sessions, songs, spelling
+from encore.operators import approx, audience, audits, ingest, sequences, sessions, songs, spelling, trends
 from encore.plans import incremental, jobs
-from encore.plans.workspace import run_folder
+from encore.plans.workspace import run_folder, table_keeper
 from encore.sources.tables import read_play_log
 from encore.sources.text_log import read_log_lines, write_log_files
 
@@ -145,6 +145,34 @@ def listeners_in_period(spark: SparkSession, folder: str) -> DataFrame:
     return audience.rolling_listeners(jobs.listener_summaries_job(read_play_log(spark, folder), path))
 
 
+def frequent_song_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of three or more songs that recur in the same order in several sessions."""
+    keep = table_keeper(run_folder(spark, "frequent_song_sequences"))
+    return sequences.frequent_runs(ingest.timed_plays(_plays(spark, folder)), keep)
+
+
+def song_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly listening leads to each song from other songs."""
+    keep = table_keeper(run_folder(spark, "song_transition_rank"))
+    steps = keep(sessions.song_steps(ingest.timed_plays(_plays(spark, folder))))
+    return sequences.transition_rank(steps, keep)
+
+
+def song_popularity_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a song's daily plays move to a new level."""
+    return trends.popularity_shifts(_plays(spark, folder))
+
+
+def plays_by_period_and_artist(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays, listeners and songs per artist and over all artists, by day, by month and in total."""
+    return trends.totals_by_period(_plays(spark, folder))
+
+
+def listener_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the listeners who first appear in a week, how many listen in each later week."""
+    return trends.listener_retention(_plays(spark, folder))
+
+
 def approx_distinct_songs_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct titles per listener (HyperLogLog++)."""
     return approx.approx_distinct(_plays(spark, folder), ["user_id"], "track_name", "est_distinct_songs")

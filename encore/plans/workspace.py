@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +38,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder name under the checkpoint root for one run of ``job``."""
     stamp = time.strftime("%Y%m%d-%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/encore/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def table_keeper(folder: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that writes a table under a new name in ``folder`` and returns the written one."""
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    return keep
