@@ -17,7 +17,7 @@ from encore.operators.audits import out_of_order_plays
 from encore.operators.songs import top_songs
 from encore.plans.workspace import run_folder
 from encore.sources.tables import feed_source_pattern, read_play_feed
-from encore.streaming import activity, batch_outputs
+from encore.streaming import activity, batch_outputs, trending
 from encore.streaming import feed as feed_streams
 from encore.streaming import sessions as feed_sessions_stream
 from encore.streaming.feed import INGEST_COLUMNS
@@ -125,6 +125,14 @@ def feed_listener_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.listener_activity(spark, out, sessions)
 
 
+def feed_trending_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 songs most played lately in the feed, older plays fading with a half-life of one day."""
+    root = run_folder(spark, "feed_trending_songs")
+    out = f"{root}/trending"
+    trending.run_trending_songs(spark, feed_source_pattern(folder), f"{root}/plays", out, f"{root}/_checkpoints/trending")
+    return trending.trending_songs(spark, out)
+
+
 def feed_duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the feed delivered more than once, with their copies and positions."""
     feed = read_play_feed(spark, folder)

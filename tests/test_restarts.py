@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from encore.plans import incremental, jobs
 from encore.plans.reference import reference_sql
 from encore.sources.tables import read_play_feed, read_play_log
-from encore.streaming import activity, batch_outputs
+from encore.streaming import activity, batch_outputs, trending
 from encore.streaming import feed as feed_streams
 from encore.streaming import sessions as feed_sessions
 from encore.streaming.feed import INGEST_COLUMNS
@@ -105,6 +105,19 @@ def test_feed_sessions_survive_stops_restarts_and_replays(spark, folder, scratch
     assert_same_rows(result, reference_sql("feed_sessions"), folder)
 
 
+def test_trending_songs_survive_stops_restarts_and_replays(spark, folder, scratch, monkeypatch):
+    monkeypatch.setattr(trending, "MERGED_EVERY", 3)
+    files = _feed_files(spark, folder, scratch)
+    source, landed, out, checkpoint = (f"{scratch}/{name}" for name in ("source", "plays", "trending", "ckpt-trending"))
+    half = len(files) // 2
+    for part in (files[:half], files[half:]):
+        _deliver(part, source)
+        trending.run_trending_songs(spark, source, landed, out, checkpoint, max_files_per_trigger=1)
+        _forget_last_commit(checkpoint)
+    trending.run_trending_songs(spark, source, landed, out, checkpoint)
+    assert_same_rows(trending.trending_songs(spark, out), reference_sql("feed_trending_songs"), folder)
+
+
 def test_incremental_load_ignores_an_uncommitted_run(spark, folder, scratch):
     lines = read_play_log(spark, folder)
     root = f"{scratch}/load"
