@@ -30,7 +30,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from labelled documents of four classes in five."""
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = F.coalesce(checksum_class(5) == 0, F.lit(False))
-    model = toxicity.learn_toxicity(docs, labels.where(~held_out))
+    model = toxicity.learn_toxicity(docs.where(~held_out), labels.where(~held_out))
     return docs.select(
         "doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

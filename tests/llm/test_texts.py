@@ -138,14 +138,24 @@ def test_toxicity_reads_all_of_a_text(around, insult):
 
 def test_tasks_pass_on_a_bounded_number_of_labels(spark):
     labels = spark.range(20_000).selectExpr("id AS doc_id", "CAST(id % 10 = 0 AS int) AS toxic")
-    chosen = toxicity.sample_labels(labels, 1500)
-    for kind in (0, 1):
-        rows = labels.where(F.col("toxic") == kind).select("doc_id", F.xxhash64("doc_id").alias("place")).collect()
-        wanted = sorted(rows, key=lambda r: r.place)[:1500]
-        assert {r.doc_id for r in wanted} == {r.doc_id for r in chosen.where(F.col("toxic") == kind).collect()}
-    plan = chosen._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("TakeOrderedAndProject") == 2
-    assert "Exchange" not in plan
+    docs = labels.selectExpr("doc_id", "concat('text ', doc_id) AS text")
+    chosen = toxicity.labelled_texts(docs, labels)
+    found = chosen.collect()
+    assert sorted((r.lines, r.toxic) for r in found) == sorted((f"text\n{i}", int(i % 10 == 0)) for i in range(20_000))
+    shares = np.bincount([r.share for r in found])
+    assert len(shares) == 9
+    assert shares.max() < 2500
+    plan = chosen._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[1]
+    assert plan.count("Exchange hashpartitioning") == 2  # texts and labels move once
+    assert plan.count("Exchange") == 2
+
+
+def test_toxicity_is_learned_from_long_texts(spark):
+    # The insult is made up for the test.
+    rows = [(i, "a quiet day at the sea " * 1000 + "zwmpf " * (i % 2), i % 2) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert [score >= 0.5 for score in toxicity.TextScorer(model).scores(["a day at the sea", "a day zwmpf at the sea"])] == [False, True]
 
 
 def test_control_strings_in_chats_come_back(spark):
