@@ -67,7 +67,7 @@ def _shared_columns(rows: DataFrame) -> DataFrame:
 
     Two similar rows always share one of these columns.
     """
-    entries = rows.select("id", F.explode("sketch").alias("gram"))
+    entries = rows.select("id", "n", F.explode("sketch").alias("gram"))
     shared = entries.groupBy("gram").agg(F.count("*").alias("seen")).where("seen > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("seen", "gram")))
     # Columns that no other row has come first in the order; they are only counted.
@@ -75,9 +75,8 @@ def _shared_columns(rows: DataFrame) -> DataFrame:
     needed = F.when(F.col("n") <= SKETCH, F.ceil(F.col("n") * 0.75)).otherwise(COMMON)
     chosen = (
         entries.join(shared, "gram")
-        .groupBy("id")
+        .groupBy("id", "n")
         .agg(rarest_first.alias("grams"))
-        .join(rows.select("id", "n"), "id")
         .withColumn("take", (width - needed + 1 - (width - F.size("grams"))).cast("int"))
         .where("take > 0")
         .select("id", F.explode(F.slice("grams", F.lit(1), F.col("take"))).alias("entry"))
@@ -242,7 +241,7 @@ def _links(sets: DataFrame, columns: DataFrame, percent: int) -> DataFrame:
     shared = sets.join(pivots.select("id", "parts"), "id").select("id", "root", "grams", _spread("parts").alias("part"))
     block = F.xxhash64("root", "part").alias("block")
     found = _link(dealt.select("id", block, "grams").unionByName(shared.select("id", block, "grams")), percent)
-    linked = keep_table(connected_components(keep_table(found, "near-copies"), "near-copies"), "near-copies")
+    linked = connected_components(found, "near-copies")
     if large.isEmpty():
         return linked
 
@@ -257,7 +256,7 @@ def _links(sets: DataFrame, columns: DataFrame, percent: int) -> DataFrame:
     block = F.xxhash64("root", "group", "part", "piece").alias("block")
     more = _link(asked.unionByName(others).select("id", block).distinct().join(sets.select("id", "grams"), "id"), percent)
     edges = linked.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(more)
-    return connected_components(keep_table(edges, "near-copies"), "near-copies")
+    return connected_components(edges, "near-copies")
 
 
 def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

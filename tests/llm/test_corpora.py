@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from encore.llm import archives, exact_copies, mixing, near_copies, neighbours
+from encore.llm import archives, components, exact_copies, mixing, near_copies, neighbours
 from encore.llm.components import connected_components
+from encore.llm.tables import keep_table
 
 DOCS = "doc_id long, text string, source string, rank int, digest string, root long"
 
@@ -120,6 +121,21 @@ def test_components_of_a_long_path(spark):
     assert found == {**dict.fromkeys(range(60), 0), 100: 100, 101: 100}
 
 
+@pytest.mark.parametrize("last_edges", [0, 60, 10_000])
+def test_few_remaining_edges_take_no_more_rounds(spark, monkeypatch, last_edges):
+    written = []
+    monkeypatch.setattr(components, "keep_table", lambda df, job: written.append(job) or keep_table(df, job))
+    monkeypatch.setattr(components, "LAST_EDGES", last_edges)
+    path = [(i, i + 1) for i in range(100)]
+    pairs = [(i, i + 1) for i in range(200, 400, 2)]
+    crossed = [(500, 509), (501, 509), (501, 508), (502, 508), (502, 502), (509, 500)]
+    edges = spark.createDataFrame(path + pairs + crossed, "a long, b long")
+    found = [(r.id, r.root) for r in components.connected_components(edges, "test").collect()]
+    expected = [(i, 0) for i in range(101)] + [(i, i - i % 2) for i in range(200, 400)] + [(i, 500) for i in (500, 501, 502, 508, 509)]
+    assert sorted(found) == expected
+    assert (len(written) == 1) == (last_edges == 10_000)
+
+
 def _plain_targets(sizes: list[int], weights: list[int], share: float, limit: float) -> list[float]:
     """Shares what is left among the sources below their limit until none exceeds it."""
     left, below, targets = share * sum(sizes), set(range(len(sizes))), [0.0] * len(sizes)
