@@ -23,7 +23,7 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby, pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -42,8 +42,10 @@ WIDTHS, FILTERS = (1, 2, 3), 8
 WIDTH_OF_PLACE = np.repeat(np.arange(len(WIDTHS)), WIDTHS)
 PLACE_IN_WINDOW = np.concatenate([np.arange(width) for width in WIDTHS])[:, None]
 REMEMBERED_WORDS = 300_000
-#: Texts whose new words are looked up together, and words of a text whose windows are compared together.
-TEXTS_AT_ONCE, WORDS_AT_ONCE = 128, 1 << 15
+#: Words of a text whose windows are compared together in training.
+WORDS_AT_ONCE = 1 << 15
+#: Bytes of texts that are scored together, distinct words looked up and windows compared at a time.
+BYTES_AT_ONCE, NEW_WORDS_AT_ONCE, WINDOWS_AT_ONCE = 1 << 23, 1 << 14, 1 << 12
 
 #: What training changes.
 PARAMETERS = ("tables", "filters", "bias", "output", "offset")
@@ -57,6 +59,8 @@ ROWS_A_BATCH = 100_000
 #: Letters and digits with the marks that belong to them, as vowels do in Thai or Hindi.
 MARKS = "".join(c for c in map(chr, range(0x300, 0x20000)) if unicodedata.category(c)[0] == "M")
 WORD = re.compile(rf"\w+(?:[{MARKS}]+\w*)*")
+#: For each byte of UTF-8 whether it can belong to a word.
+IN_WORDS = np.array([byte >= 128 or chr(byte).isalnum() or chr(byte) == "_" for byte in range(256)])
 
 #: Frequent function words by which languages are told apart.
 FUNCTION_WORDS = {
@@ -211,51 +215,94 @@ def strongest_windows(each: np.ndarray, words: np.ndarray) -> Strongest:
     return Strongest(found.places.reshape(len(WIDTHS), FILTERS), found.values.reshape(len(WIDTHS), FILTERS))
 
 
-class TextScorer(dict):
-    """Keeps the numbers of the words between two spaces and the model's responses to words; starts afresh when it holds too many."""
+class TextScorer:
+    """Scores many texts together: each distinct word of theirs is looked up once."""
 
     def __init__(self, model: ToxicityModel):
         self.model = model
-        self.numbers: dict[str, int] = {}
-        self.kept = np.zeros((REMEMBERED_WORDS, sum(WIDTHS), FILTERS), dtype=np.float32)
-        #: The language whose function word a word is, else the number of languages.
-        self.languages = np.zeros(REMEMBERED_WORDS, dtype=np.int8)
-
-    def learn(self, texts: list[list[str]]) -> None:
-        """Keeps the responses to all words of some texts."""
-        runs = dict.fromkeys(chain.from_iterable(texts))
-        new = {run: WORD.findall(run) for run in runs if run not in self}
-        if max(len(self) + len(new), len(self.numbers) + sum(map(len, new.values()))) >= REMEMBERED_WORDS:
-            self.clear()
-            self.numbers.clear()
-            new = {run: WORD.findall(run) for run in runs}
-        words = [word for word in dict.fromkeys(chain([""], *new.values())) if word not in self.numbers]
-        if words:
-            start = len(self.numbers)
-            end = start + len(words)
-            if end > len(self.kept):
-                self.kept, self.languages = (np.concatenate([kept, np.zeros((end, *kept.shape[1:]), kept.dtype)]) for kept in (self.kept, self.languages))
-            self.kept[start:end] = self.model.word_responses("\n".join(words))
-            self.languages[start:end] = [_LANGUAGE_OF.get(word, len(FUNCTION_WORDS)) for word in words]
-            self.numbers.update(zip(words, range(start, end), strict=True))
-        number = self.numbers.__getitem__
-        self.update((run, (number(found[0]),) if len(found) == 1 else tuple(map(number, found))) for run, found in new.items())
+
+    def responses_to(self, words: list[str]) -> np.ndarray:
+        """The model's responses to words, and last a gap between texts, where no window starts."""
+        kept = np.zeros((len(words) + 1, sum(WIDTHS), FILTERS), dtype=np.float32)
+        for start in range(0, len(words), NEW_WORDS_AT_ONCE):
+            part = words[start : start + NEW_WORDS_AT_ONCE]
+            kept[start : start + len(part)] = self.model.word_responses("\n".join(part))
+        kept[-1, np.cumsum([0, *WIDTHS[:-1]])] = -np.inf
+        return kept
+
+    def strongest(self, kept: np.ndarray, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The strongest response of every filter in each text, by text, width and filter.
+
+        ``numbers`` are the words of all texts with gaps between them; ``starts`` is where each text begins.
+        """
+        best = np.full((len(starts), len(WIDTHS), FILTERS), -np.inf, dtype=np.float32)
+        for start in range(0, len(numbers), WINDOWS_AT_ONCE):
+            each = kept[numbers[start : start + WINDOWS_AT_ONCE + max(WIDTHS) - 1]]
+            first = np.searchsorted(starts, start, side="right") - 1
+            last = np.searchsorted(starts, min(start + WINDOWS_AT_ONCE, len(numbers)))
+            cuts = np.maximum(starts[first:last] - start, 0)
+            for width, response in enumerate(self.model.responses(each)):
+                found = np.maximum.reduceat(response[:WINDOWS_AT_ONCE], cuts, axis=0)
+                best[first:last, width] = np.maximum(best[first:last, width], found)
+        return best
 
     def outcomes(self, texts: list[str | None]) -> Iterator[tuple[float, int]]:
         """Probability that each text is toxic, and its language."""
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            part = [(text or "").lower().split() for text in texts[start : start + TEXTS_AT_ONCE]]
-            self.learn(part)
-            for runs in part:
-                numbers = np.array(list(chain.from_iterable(map(self.__getitem__, runs))) or [self.numbers[""]])
-                seen = np.bincount(self.languages[numbers], minlength=len(LANGUAGES))[:-1]
-                language = int(seen.argmax()) if seen.any() else len(seen)
-                yield self.model.output_of(strongest_windows(self.kept, numbers).values), language
+        part, size = [], 0
+        for text in texts:
+            part.append((text or "").lower().encode("utf-8", "replace"))
+            size += len(part[-1])
+            if size >= BYTES_AT_ONCE:
+                yield from self._outcomes(part)
+                part, size = [], 0
+        if part:
+            yield from self._outcomes(part)
+
+    def _outcomes(self, texts: list[bytes]) -> Iterator[tuple[float, int]]:
+        words, numbers, owners = numbered_words(texts)
+        languages = np.fromiter(map(_LANGUAGE_OF.get, words, repeat(len(FUNCTION_WORDS))), dtype=np.int64, count=len(words))
+        seen = np.bincount(owners * len(LANGUAGES) + languages[numbers], minlength=len(texts) * len(LANGUAGES))
+        seen = seen.reshape(len(texts), len(LANGUAGES))[:, :-1]
+        language = np.where(seen.any(axis=1), seen.argmax(axis=1), len(FUNCTION_WORDS))
+        gap = max(WIDTHS) - 1
+        spaced = np.full(len(numbers) + gap * len(texts), len(words))
+        spaced[np.arange(len(numbers)) + gap * owners] = numbers
+        starts = np.searchsorted(owners, np.arange(len(texts))) + gap * np.arange(len(texts))
+        best = self.strongest(self.responses_to(words), spaced, starts)
+        yield from zip(map(self.model.output_of, best), language.tolist(), strict=True)
 
     def scores(self, texts: Iterable[str | None]) -> list[float]:
         return [self.model.moved(*outcome) for outcome in self.outcomes(list(texts))]
 
 
+def numbered_words(texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Words of some lower-case texts, the number of each word in the texts, and the text that it stands in.
+
+    A text without words has one empty word.
+    """
+    data = np.frombuffer(b"\n".join([b"", *texts, b""]), dtype=np.uint8)
+    inside = IN_WORDS[data]
+    borders = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, stops = borders[::2], borders[1::2]
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    owners = np.searchsorted(ends, starts)
+    offsets = np.concatenate([[0], np.cumsum(stops - starts)])
+    runs = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside])).dictionary_encode()
+    words, at = runs.dictionary.to_numpy(zero_copy_only=False).tolist(), runs.indices.to_numpy()
+    first, sizes = np.arange(len(words)), np.ones(len(words), dtype=np.int64)
+    # Signs outside ASCII are told from letters only here, once for each distinct run.
+    for i, run in enumerate(words[:]):
+        if not run.isascii() and (found := WORD.findall(run)) != [run]:
+            first[i], sizes[i] = len(words), len(found)
+            words += found
+    each = sizes[at]
+    before = np.cumsum(each) - each
+    numbers, owners = np.repeat(first[at] - before, each) + np.arange(each.sum()), np.repeat(owners, each)
+    empty = np.flatnonzero(np.bincount(owners, minlength=len(texts)) == 0)
+    places = np.searchsorted(owners, empty)
+    return [*words, ""], np.insert(numbers, places, len(words)), np.insert(owners, places, empty)
+
+
 def count_buckets(hasher: WordHasher, texts: list[str], toxic: np.ndarray) -> np.ndarray:
     """In how many clean and toxic texts each bucket of each part occurs."""
     counts, last = np.zeros((2, PARTS * BUCKETS), dtype=np.int64), np.zeros(PARTS * BUCKETS, dtype=np.int64)

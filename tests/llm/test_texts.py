@@ -186,3 +186,27 @@ def test_attachments_keep_their_order_and_place(spark):
     assert [(a.type, a.uri, a.tokens) for a in row.attachments] == [("image", "one.png", 3), ("audio", "two.wav", 25)]
     assert [row.formatted[a.position :].startswith(chat.PLACEHOLDERS[a.type]) for a in row.attachments] == [True, True]
     assert chat.read_turns(row.formatted) == [("user", "a <|image|> b")]
+
+
+def test_texts_scored_together_have_the_outcomes_of_each_alone(monkeypatch):
+    model, hasher = toxicity.ToxicityModel(3), toxicity.WordHasher()
+    texts = ["One, two;THREE\u2014four the is", None, "", "\u201cquoted\u201d \u2026 \u4f60\u597d\uff0c\u4e16\u754c", "...", "le chat est l\u00e0 x_1", "e\u0301te\u0301 \u0301a", "!"]
+    texts += [" ".join(f"word{i * i % 97}" for i in range(n)) for n in (1, 2, 3, 50, 400)]
+    expected = []
+    for text in texts:
+        lines, language = hasher.encode(text)
+        expected.append((model.probability(model.word_responses(lines)), language))
+    for limits in ((1 << 23, 1 << 14, 1 << 12), (40, 3, 5), (1, 1, 1)):
+        for name, limit in zip(("BYTES_AT_ONCE", "NEW_WORDS_AT_ONCE", "WINDOWS_AT_ONCE"), limits, strict=True):
+            monkeypatch.setattr(toxicity, name, limit)
+        found = list(toxicity.TextScorer(model).outcomes(texts))
+        assert [language for _, language in found] == [language for _, language in expected]
+        assert [p for p, _ in found] == pytest.approx([p for p, _ in expected], abs=1e-6)
+
+
+def test_windows_of_many_short_texts_are_compared_together(monkeypatch):
+    model, compared = toxicity.ToxicityModel(), []
+    responses = toxicity.ToxicityModel.responses
+    monkeypatch.setattr(toxicity.ToxicityModel, "responses", staticmethod(lambda each: compared.append(len(each)) or responses(each)))
+    toxicity.TextScorer(model).scores(["same words, same"] * 300)
+    assert len(compared) == 1
