@@ -15,8 +15,9 @@ closed and emitted.
 
 The state of an open session is a row with its bounds for each feed partition it
 was heard through.  Its plays stay where they landed and are read once, when the
-session closes; the time of the closing sessions limits what is read.  A
-listener who never pauses costs a batch one row, however long the session is.
+session closes; the time of the closing sessions limits what is read, and plays of
+the closing batch itself are taken from the batch.  A listener who never pauses
+costs a batch one row, however long the session is.
 
 The clock is only safe over whole landing micro-batches: the files one batch
 lands become visible one by one, so a second stream reading them could see a
@@ -125,17 +126,18 @@ def _whole(parts: DataFrame) -> DataFrame:
 
 
 def _with_playlists(
-    bounds: DataFrame, landed_path: str, last_batch: int, max_delay_ms: int, bucket_seconds: int
+    bounds: DataFrame, parts: DataFrame, plays: DataFrame, max_delay_ms: int, bucket_seconds: int
 ) -> DataFrame:
-    """Sessions of ``bounds`` with the plays that batches up to ``last_batch`` landed."""
-    spark = bounds.sparkSession
-    first, last = bounds.agg(F.min(F.unix_micros("session_start")), F.max(F.unix_micros("session_end"))).first()
+    """Sessions of ``bounds`` with their playlists from ``plays``.
+
+    ``parts`` are the rows that ``bounds`` were grouped from, or ``bounds`` again; their time limits the plays read.
+    """
+    first, last = parts.agg(F.min(F.unix_micros("session_start")), F.max(F.unix_micros("session_end"))).first()
     if first is None:
-        return spark.createDataFrame([], SESSION_SCHEMA)
-    plays = read_landed(spark, landed_path).where(
+        return bounds.sparkSession.createDataFrame([], SESSION_SCHEMA)
+    plays = plays.where(
         F.col("played_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
         & (F.col("received_date") <= utc_date(F.timestamp_micros(F.lit(last + max_delay_ms * 1000))))
-        & (F.col("landing_batch") <= F.lit(last_batch))
     )
     return sessions_within(bounds, _on_time(plays, max_delay_ms), bucket_seconds).select(*FEED_SESSION_COLUMNS)
 
@@ -184,10 +186,11 @@ def session_step(
         )
         batch_outputs.write(attempt, "parts", settled.select(*PARTS_SCHEMA.fieldNames()))
         settled = session.read.schema(PARTS_SCHEMA).parquet(attempt.table("parts"))
-        ended = _whole(settled.where(~F.col("is_open")))
-        batch_outputs.write(
-            attempt, "closed", _with_playlists(ended, landed_path, batch_id, max_delay_ms, bucket_seconds)
-        )
+        ended = settled.where(~F.col("is_open"))
+        plays = batch
+        if batch_id > 0:  # earlier batches landed plays of these sessions too
+            plays = read_landed(session, landed_path).where(F.col("landing_batch") < F.lit(batch_id)).unionByName(batch)
+        batch_outputs.write(attempt, "closed", _with_playlists(_whole(ended), ended, plays, max_delay_ms, bucket_seconds))
         closed = session.read.schema(SESSION_SCHEMA).parquet(attempt.table("closed"))
         batch_outputs.write(attempt, "top_closed", longest_sessions(top_closed.unionByName(closed), n))
         batch_outputs.commit(session, attempt)
@@ -235,7 +238,8 @@ def _open_sessions(
     last = batch_outputs.latest(spark, out_root)
     if last is None:
         return spark.createDataFrame([], SESSION_SCHEMA)
-    return _with_playlists(bounds, landed_path, last.batch_id, max_delay_ms, bucket_seconds)
+    plays = read_landed(spark, landed_path).where(F.col("landing_batch") <= F.lit(last.batch_id))
+    return _with_playlists(bounds, bounds, plays, max_delay_ms, bucket_seconds)
 
 
 def final_sessions(

@@ -71,6 +71,31 @@ def test_a_session_without_a_pause_costs_one_row_of_state(spark, scratch):
     assert sessions.final_sessions(spark, landed, out).count() == 4
 
 
+def test_closing_sessions_reads_only_plays_of_earlier_batches(spark, scratch):
+    """Plays that the batch itself brought are at hand, so nothing needs to be landed where they are not."""
+    landed, out = f"{scratch}/plays", f"{scratch}/out"
+    # Invented messages: a repeated play, one without a title, one without a listener, and lines without a time.
+    first = [_message(i, 0, user, m) for i, (user, m) in enumerate([("a", 0), ("a", 5), ("a", 5), ("", 3), ("b", 1999), ("a", 2000)])]
+    first += [(7, 0, 7, DAY, "a\t2024-01-01T00:00:00Z"), (8, 0, 8, DAY, "a"), (9, 0, 9, DAY, None)]
+    second = [_message(10, 0, "b", 2005), _message(11, 0, "c", 4000)]
+    batches = [
+        feed.parse_messages(spark.createDataFrame(rows, PLAY_FEED_SCHEMA)).withColumn("landing_batch", F.lit(i).cast("long"))
+        for i, rows in enumerate((first, second))
+    ]
+    step = sessions.session_step(landed, out)
+    step(batches[0], 0)
+    batches[0].write.partitionBy("received_date").parquet(landed)
+    step(batches[1], 1)
+    closed = batch_outputs.read_all(spark, out, "closed", sessions.SESSION_SCHEMA)
+    found = {(r.user_id, (r.session_start - DAY).total_seconds() / 60, r.duration_ms // 60_000, *r.playlist) for r in closed.collect()}
+    assert found == {
+        ("", 3, 0, "Title"),
+        ("a", 0, 5, "Title", "Unknown", "Title", "Title"),
+        ("a", 2000, 0, "Title"),
+        ("b", 1999, 6, "Title", "Title"),
+    }
+
+
 @pytest.mark.parametrize("name", ["in put", "100% + more", "plain"])
 def test_text_files_are_read_from_any_folder(spark, scratch, name):
     rows = [("p q/a+b.tsv", i, f"line {i}\r") for i in range(1, 200)] + [("c.tsv", 1, "")]
