longest_sessions_from_text: build sessions from lines without numbers

Symptom: The job read the text files four times and shuffled every line whole, only to number lines whose numbers sessions never use.
Evidence: On a log of 1,300,045 lines the run read 6,511,313 rows; joining the line counts of file splits to the text shuffled 133 MB and took the longest stage.
Fix: Sessions are built from lines read without numbers. Lines with an unusable time are still reported with file and line number.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1308 -> 804 s, shuffle 3.20 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 5.94 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 289 -> 289 MB; at 6 GB of input CPU 5111 -> 3618 s, shuffle 19.23 -> 11.30 GB, spill 0.00 -> 0.00 GB, read 45.88 -> 35.39 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 1102 -> 887 s, shuffle 3.20 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 5.94 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 289 -> 289 MB.

@@ -95,14 +95,12 @@ def session_report_line() -> "F.Column":
     )
 
 
-def _session_plays(lines: DataFrame, dropped_path: str | None, on_bad_time: str) -> DataFrame:
-    audited = bool(dropped_path) and on_bad_time == "drop"
-    plays = parse_play_lines(lines, keep_value=audited)
-    if audited:
-        dropped = _save(plays.where(F.col("played_at").isNull()).select(*LINE_KEYS, "value"), f"{dropped_path}/lines")
+def _session_plays(lines: DataFrame, unnumbered: DataFrame, dropped_path: str | None, on_bad_time: str) -> DataFrame:
+    if dropped_path and on_bad_time == "drop":
+        untimed = parse_play_lines(lines, keep_value=True).where(F.col("played_at").isNull())
+        dropped = _save(untimed.select(*LINE_KEYS, "value"), f"{dropped_path}/lines")
         dropped.agg(F.count("*").alias("dropped_lines")).write.mode("overwrite").parquet(f"{dropped_path}/count")
-        plays = plays.drop("value")
-    return timed_plays(plays, on_bad_time)
+    return timed_plays(parse_play_lines(unnumbered), on_bad_time)
 
 
 def longest_sessions_job(
@@ -114,6 +112,7 @@ def longest_sessions_job(
     include_final: bool = True,
     on_bad_time: str = "drop",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    unnumbered: DataFrame | None = None,
 ) -> DataFrame:
     """The ``n`` longest sessions with ordered playlists, as a table and a text report.
 
@@ -121,8 +120,11 @@ def longest_sessions_job(
     number to ``count``, and left out (``on_bad_time="drop"``), or make the job fail (``"error"``).  With
     ``include_final=False`` each listener's last session is left out before
     ranking, as the original job did.
+
+    Only the lines left out are reported with their numbers.  Where numbering costs
+    extra, ``unnumbered`` gives the same lines without it, to build sessions from.
     """
-    plays = _session_plays(lines, paths.audit, on_bad_time)
+    plays = _session_plays(lines, lines if unnumbered is None else unnumbered, paths.audit, on_bad_time)
     tagged = assign_sessions(plays, max_gap_ms, bucket_seconds)
     top = longest_sessions_with_playlists(tagged, n, include_final=include_final)
     table = _save(top.select(*REPORT_SESSION_COLUMNS), paths.table)
@@ -211,4 +213,7 @@ def longest_sessions_from_text(
     spark: SparkSession, input_path: str, output_folder: str, n: int = 10, max_gap_ms: int = DEFAULT_MAX_GAP_MS, **kwargs
 ) -> DataFrame:
     """Run :func:`longest_sessions_job` over plain-text export files."""
-    return longest_sessions_job(read_log_lines(spark, input_path), JobPaths.under(output_folder), n, max_gap_ms, **kwargs)
+    unnumbered = read_log_lines(spark, input_path, numbered=False)
+    return longest_sessions_job(
+        read_log_lines(spark, input_path), JobPaths.under(output_folder), n, max_gap_ms, unnumbered=unnumbered, **kwargs
+    )

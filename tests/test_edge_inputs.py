@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from encore.functions.lines import format_play_time
 from encore.operators.approx import approx_distinct
 from encore.operators.ingest import timed_plays
-from encore.operators.sessions import all_sessions
+from encore.operators.sessions import all_sessions, assign_sessions
 from encore.plans import jobs, log_queries
 from encore.sources.tables import PLAY_FEED_SCHEMA, read_listens, read_play_log
 from encore.sources.text_log import read_log_lines, write_log_files
@@ -127,6 +127,22 @@ def test_text_job_equals_table_job_and_counts_dropped_lines(spark, scratch, tiny
     assert spark.read.parquet(f"{scratch}/out/audit/count").first().dropped_lines == expected.count()
 
 
+def test_sessions_from_text_need_no_line_numbers(spark, scratch, monkeypatch):
+    used = []
+    monkeypatch.setattr(jobs, "assign_sessions", lambda plays, *rest: used.append(plays) or assign_sessions(plays, *rest))
+    play = "u\t2024-01-01T00:00:00Z\ta\tArtist\tt\tTitle"
+    # Invented lines: one comes twice, one has no title; the others have no listener, no time, or a carriage return after it.
+    values = [play, "", play, "u\t2024-01-01T00:05:00Z", "u\tlast week\ta\tArtist\tt\tTitle", "\t2024-01-01T00:00:00Z", "u\t2024-01-01T00:06:00Z\r"]
+    lines = spark.createDataFrame([("x.tsv", i, v) for i, v in enumerate(values, 1)], "log_file string, line_no bigint, value string")
+    write_log_files(lines, f"{scratch}/in")
+    found = jobs.longest_sessions_from_text(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert [(r.user_id, r.duration_ms, r.playlist) for r in found] == [("u", 300_000, ["Title", "Title", "Unknown"]), ("", 0, ["Unknown"])]
+    dropped = spark.read.parquet(f"{scratch}/out/audit/lines").collect()
+    assert sorted(map(tuple, dropped)) == [("x.tsv", i, values[i - 1]) for i in (2, 5, 7)]
+    plan = used[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and "Join" not in plan
+
+
 def test_report_times_do_not_follow_the_session_zone(spark):
     times = ["2024-03-10T02:30:00Z", "2024-03-10T07:30:00Z", "2024-11-03T05:30:00Z", "2024-11-03T06:30:00Z"]
     before = spark.conf.get("spark.sql.session.timeZone")
