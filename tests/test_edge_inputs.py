@@ -45,6 +45,17 @@ def test_files_with_old_dates_are_landed(spark, scratch):
     assert {r.message_id for r in feed.read_landed(spark, table).collect()} == {1, 2}
 
 
+def test_a_first_batch_is_read_once(spark, scratch):
+    source, table, checkpoint = f"{scratch}/in", f"{scratch}/plays", f"{scratch}/checkpoint"
+    # Invented messages: the second is delivered twice.
+    _deliver(spark, source, "1", [_message(1, 0, "a", 1), _message(2, 0, "a", 2), _message(2, 0, "a", 2)])
+    first = feed.land_feed(spark, source, table, checkpoint)
+    assert [p["numInputRows"] for p in first.recentProgress] == [3]
+    _deliver(spark, source, "2", [_message(2, 0, "a", 2), _message(3, 0, "a", 3)])
+    feed.land_feed(spark, source, table, checkpoint)
+    assert sorted(r.message_id for r in feed.read_landed(spark, table).collect()) == [1, 2, 3]
+
+
 def test_a_silent_partition_holds_up_only_its_own_listeners(spark, scratch):
     source, out = f"{scratch}/in", f"{scratch}/out"
     run = lambda: sessions.run_feed_sessions(spark, source, f"{scratch}/plays", out, f"{scratch}/checkpoint")
